@@ -51,3 +51,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def expansion_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle that feeds a row-multiplying step (a self-join, a window expansion).
+
+    Adaptive execution sizes shuffles by their input bytes and would merge a
+    small input into one task even when the next step multiplies its rows a
+    hundredfold. Giving the count explicitly keeps that step spread over the
+    session's configured shuffle parallelism.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

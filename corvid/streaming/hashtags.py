@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corvid.functions.tokens import hashtags
-from corvid.session import run_dir
+from corvid.session import expansion_partitions, run_dir
 from corvid.sources.tables import POSTS
 
 WINDOW_SECONDS = 300
@@ -77,7 +77,12 @@ def sliding_window_starts(ts: Column, window_s: int, slide_s: int) -> Column:
 
 
 def windowed_occurrences(tags: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Each occurrence once per sliding window of arrival time that holds it."""
+    """Each occurrence once per sliding window of arrival time that holds it.
+
+    Occurrences are spread by post over the session's shuffle partitions
+    first, so the expansion runs in parallel however few files the input has.
+    """
+    tags = tags.repartition(expansion_partitions(tags.sparkSession), "post_id")
     starts = tags.select(F.explode(sliding_window_starts(F.col("received_at"), window_s, slide_s)).alias("s"), "tag")
     return starts.select(F.timestamp_seconds("s").alias("window_start"), "tag")
 
