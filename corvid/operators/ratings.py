@@ -40,13 +40,26 @@ def title_lookup(titles: DataFrame) -> DataFrame:
     )
 
 
-def attach_titles(df: DataFrame, titles: DataFrame) -> DataFrame:
-    """Left-join titles by ``item_id``; an item without one gets a null title.
-
-    The optimiser broadcasts the catalogue when its size estimate is under
-    the session's broadcast threshold and shuffles both sides otherwise.
+def attach_titles(df: DataFrame, titles: DataFrame, on_missing: str = "null") -> DataFrame:
+    """Join titles by ``item_id`` after aggregating.
+
+    ``on_missing`` says what happens to an item with no title: ``"null"``
+    keeps it with a null title, ``"drop"`` removes the row, and ``"error"``
+    fails the job. The optimiser broadcasts the catalogue when its size
+    estimate is under the session's broadcast threshold and shuffles both
+    sides otherwise.
     """
-    return df.join(titles.select("item_id", "title"), "item_id", "left")
+    named = titles.select("item_id", "title")
+    if on_missing == "drop":
+        return df.join(named, "item_id", "inner")
+    joined = df.join(named.withColumn("_found", F.lit(True)), "item_id", "left")
+    if on_missing == "error":
+        missing = F.concat(F.lit("no title for item "), F.col("item_id").cast("string"))
+        # A filter, unlike a projected column, cannot be pruned away unread.
+        joined = joined.filter(F.coalesce(F.col("_found"), F.raise_error(missing).cast("boolean")))
+    elif on_missing != "null":
+        raise ValueError(f"on_missing must be null, drop or error, not {on_missing!r}")
+    return joined.drop("_found")
 
 
 def item_counts(ratings: DataFrame) -> DataFrame:

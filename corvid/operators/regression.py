@@ -29,6 +29,16 @@ def split_halves(points: DataFrame, key: str = "point_id") -> DataFrame:
     return labelled(points).select(key, "label", "x", side.alias("side"))
 
 
+def random_halves(points: DataFrame, train: float = 0.5, seed: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """A seeded random ``(train, test)`` split of the valid points.
+
+    The draw depends on the input's partitioning as well as the seed; use
+    :func:`split_halves` when the split must be reproducible.
+    """
+    first, second = labelled(points).randomSplit([train, 1.0 - train], seed)
+    return first, second
+
+
 def train_half(points: DataFrame) -> DataFrame:
     return split_halves(points).filter(F.col("side") == "train")
 

@@ -94,3 +94,53 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql, ordered = CASES[name]
     assert_matches_sql(job(spark, odd), sql, odd, ordered)
+
+
+def test_title_attach_modes(spark):
+    counts = spark.createDataFrame([(1, 5), (2, 3)], "item_id bigint, n bigint")
+    titles = spark.createDataFrame([(1, "One")], "item_id bigint, title string")
+    assert sorted(tuple(r) for r in ratings.attach_titles(counts, titles).collect()) == [(1, 5, "One"), (2, 3, None)]
+    assert [tuple(r) for r in ratings.attach_titles(counts, titles, "drop").collect()] == [(1, 5, "One")]
+    with pytest.raises(Exception):
+        ratings.attach_titles(counts, titles, "error").collect()
+    assert ratings.attach_titles(counts.filter("item_id = 1"), titles, "error").count() == 1
+
+
+def test_lookup_udf_matches_join(spark, sf001):
+    from corvid.functions.lookup import LookupTooLarge, broadcast_lookup
+    from corvid.sources.tables import read_table
+
+    lookup = ratings.title_lookup(read_table(spark, sf001, "titles"))
+    name_of = broadcast_lookup(lookup, "item_id", "title")
+    ids = spark.range(0, 450).withColumnRenamed("id", "item_id")
+    via_udf = sorted((r.item_id, r.title) for r in ids.select("item_id", name_of("item_id").alias("title")).collect())
+    via_join = sorted((r.item_id, r.title) for r in ratings.attach_titles(ids, lookup).collect())
+    assert via_udf == via_join
+    with pytest.raises(LookupTooLarge):
+        broadcast_lookup(lookup, "item_id", "title", max_entries=10)
+
+
+def test_quantiles_within_rank_error(spark, sf001):
+    got = {r.q: float(r.amount) for r in spending_jobs.purchase_amount_quantiles(spark, sf001).collect()}
+    from tests.conftest import duck
+
+    amounts = sorted(duck("SELECT amount FROM purchases WHERE amount IS NOT NULL", sf001).amount.tolist())
+    n = len(amounts)
+    import math
+
+    for q in (0.5, 0.9, 0.99):
+        assert got[q] in amounts
+        at_or_below = sum(1 for a in amounts if a <= got[q])
+        assert math.floor((q - 0.001) * n) <= at_or_below <= math.ceil((q + 0.001) * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_raters_within_five_percent(spark, data_root, folder):
+    from tests.conftest import duck
+
+    data_dir = f"{data_root}/{folder}"
+    got = {r.item_id: r.approx_users for r in rating_jobs.approx_distinct_raters(spark, data_dir).collect()}
+    exact = duck("SELECT item_id, count(DISTINCT user_id) AS n FROM ratings GROUP BY item_id", data_dir)
+    assert len(got) == len(exact)
+    for item, n in zip(exact.item_id, exact.n):
+        assert got[item] >= 1 and abs(got[item] - n) <= 0.05 * n
