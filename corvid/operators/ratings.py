@@ -152,13 +152,16 @@ def user_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per item from a HyperLogLog++ sketch.
+def approx_raters(ratings: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct raters per item from a DataSketches HLL sketch.
 
-    Sketches are fixed-size and merge across tasks, so no (item, user) pair
-    is ever shuffled. ``rsd`` is the relative standard deviation.
+    Sketches merge across tasks, so only one bounded sketch per item and
+    task is shuffled, never the (item, user) pairs. Small sets are kept as
+    exact lists inside the sketch; large ones use ``2**lg_config_k``
+    registers (about 0.4% relative error at the default).
     """
-    return ratings.groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
+    return ratings.groupBy("item_id").agg(F.hll_sketch_estimate(sketch).alias("approx_users"))
 
 
 # Reference SQL (DuckDB) for the rating queries.

@@ -134,12 +134,13 @@ def event_time_counts(posts: DataFrame, window_s: int = 60, max_delay_s: int = 3
     return rows.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_distinct_tags(tags: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tags per hour of arrival, from mergeable HyperLogLog++ sketches."""
+def hourly_distinct_tags(tags: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct tags per hour of arrival, from mergeable DataSketches HLL sketches."""
     rows = tags.select(F.timestamp_seconds(_aligned(F.col("received_at"), 3600)).alias("hour_start"), "tag")
     if tags.isStreaming:
         rows = rows.withWatermark("hour_start", "3600 seconds")
-    return rows.groupBy("hour_start").agg(F.approx_count_distinct("tag", rsd).alias("approx_tags"))
+    sketch = F.hll_sketch_agg("tag", lg_config_k)
+    return rows.groupBy("hour_start").agg(F.hll_sketch_estimate(sketch).alias("approx_tags"))
 
 
 def running_totals(tags: DataFrame) -> DataFrame:
