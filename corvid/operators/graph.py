@@ -155,7 +155,8 @@ def bfs_levels(edge_table: DataFrame, source: int, max_depth: int = 10):
             size = frontier.count()
             if size == 0:
                 return
-            visited = cut_lineage(visited.unionByName(frontier))
+            # A union of checkpointed levels: its lineage stays one level deep.
+            visited = visited.unionByName(frontier)
             n_visited += size
     finally:
         adj.unpersist()
@@ -190,9 +191,8 @@ def separation(edge_table: DataFrame, source: int, target: int, max_rounds: int
             F.lit(depth + 1).alias("degrees"), F.sum("k").alias("directions")
         )
         hits = cut_lineage(hits)
-        found = hits.filter(F.col("directions").isNotNull())
-        if found.count() > 0:
-            return found
+        if hits.first()["directions"] is not None:
+            return hits
     return spark.createDataFrame([], "degrees int, directions bigint")
 
 
