@@ -4,17 +4,21 @@ The post table is replayed as an unbounded Parquet stream; every job keeps
 its progress and state in a checkpoint under the shared folder, so a stopped
 job resumes where it left off, with no row lost or written twice.
 
-Windowed counts run in append mode with a watermark on the window start.
 Posts arrive in arrival-time order, so a window is complete once the newest
 arrival is a full window length past its start; its rows are then written
-exactly once, by an idempotent write keyed on the micro-batch id. When a
-run ends, the windows still open are read from the query's own state store
-(Spark's ``statestore`` reader), so the reported result covers the whole
-stream without ever writing an unfinished window into the closed output.
-
-Sliding windows are generated as ``explode(sequence(...))`` of window starts
-rather than ``window(..., slide)``: the same rows, without one 300-way
-projection per occurrence that defeats code generation.
+exactly once, by an idempotent write keyed on the micro-batch id.
+
+* Sliding windows (:class:`PaneWindows`) keep one-second panes per tag in a
+  pane log beside the checkpoint and expand a window from its panes when it
+  closes, so the kept state is one row per (second, tag) rather than one per
+  (window, tag), 300 times fewer for a 300 s window sliding every second.
+* Tumbling windows by authoring time run as a Spark stateful aggregation in
+  append mode with a watermark; windows still open when a run ends are read
+  from the query's own state store (Spark's ``statestore`` reader).
+
+Window starts are generated as ``explode(sequence(...))`` rather than
+``window(..., slide)``: the same rows, without one 300-way projection per
+occurrence that defeats code generation.
 """
 
 from __future__ import annotations
@@ -216,6 +220,93 @@ def _counts_schema() -> str:
     return "window_start timestamp, tag string, n bigint"
 
 
+def _pane_rows(batch: DataFrame) -> DataFrame:
+    """Occurrences of one micro-batch folded into one-second panes ``(sec, tag, c)``."""
+    secs = _epoch_seconds(F.col("received_at"))
+    return batch.groupBy(secs.alias("sec"), "tag").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _expand_panes(panes: DataFrame, window_s: int, slide_s: int, lo: int | None, hi: int | None) -> DataFrame:
+    """Counts of the windows with ``lo < start <= hi`` (epoch seconds) from the panes inside them."""
+    n = expansion_partitions(panes.sparkSession)
+    spread = panes.repartition(n, "sec", "tag")
+    starts = spread.select(F.explode(sliding_window_starts(F.timestamp_seconds("sec"), window_s, slide_s)).alias("s"),
+                           "tag", "c")
+    if lo is not None:
+        starts = starts.filter(F.col("s") > F.lit(lo))
+    if hi is not None:
+        starts = starts.filter(F.col("s") <= F.lit(hi))
+    counts = starts.groupBy("s", "tag").agg(F.sum("c").alias("n"))
+    return with_window_end(counts.select(F.timestamp_seconds("s").alias("window_start"), "tag", "n"), window_s)
+
+
+class PaneWindows:
+    """Sliding-window counts kept as one-second panes, expanded to windows when they close.
+
+    Each micro-batch folds its occurrences into ``(second, tag)`` panes and
+    writes them to a pane log next to the checkpoint, together with the
+    latest arrival second seen so far. Posts come in arrival order, so once
+    that second reaches ``start + window`` no later post can fall in the
+    window ``[start, start + window)``: such windows are expanded from the
+    pane log and written once. Every write is keyed by the micro-batch id
+    and replaces what a failed attempt left, so replays are idempotent. The
+    kept state is one row per (second, tag), not one per (window, tag).
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, window_s: int, slide_s: int, rank_k: int | None):
+        self.spark, self.window_s, self.slide_s, self.rank_k = spark, window_s, slide_s, rank_k
+        self.panes = f"{out_dir}/window_state/panes"
+        self.progress = f"{out_dir}/window_state/progress"
+        self.closed = f"{out_dir}/closed"
+        self.checkpoint = f"{out_dir}/checkpoint"
+
+    def _high_before(self, batch_id: int) -> int | None:
+        try:
+            done = self.spark.read.parquet(self.progress)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+        return done.filter(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
+
+    def _shape(self, counts: DataFrame) -> DataFrame:
+        return rank_windows(counts, self.rank_k) if self.rank_k else counts
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        _pane_rows(batch).write.mode("overwrite").parquet(f"{self.panes}/batch_id={batch_id}")
+        panes = self.spark.read.parquet(self.panes)
+        seen = panes.filter(F.col("batch_id") == batch_id).agg(F.max("sec")).first()[0]
+        before = self._high_before(batch_id)
+        high = max(v for v in (before, seen) if v is not None) if (before, seen) != (None, None) else None
+        self.spark.createDataFrame([(high,)], "high bigint").write.mode("overwrite").parquet(
+            f"{self.progress}/batch_id={batch_id}"
+        )
+        if high is None:
+            return
+        lo = None if before is None else before - self.window_s
+        hi = high - self.window_s
+        needed = panes.filter(F.col("batch_id") <= batch_id).filter(F.col("sec") <= F.lit(hi + self.window_s - 1))
+        if lo is not None:
+            needed = needed.filter(F.col("sec") > F.lit(lo))
+        closing = _expand_panes(needed.select("sec", "tag", "c"), self.window_s, self.slide_s, lo, hi)
+        self._shape(closing).write.mode("overwrite").parquet(f"{self.closed}/batch_id={batch_id}")
+
+    def result(self) -> DataFrame:
+        """Closed windows plus those still open at the end of the input so far."""
+        schema = (
+            "window_start timestamp, window_end timestamp, rank int, tag string, n bigint"
+            if self.rank_k
+            else "window_start timestamp, window_end timestamp, tag string, n bigint"
+        )
+        closed = _read_batches(self.spark, self.closed, schema)
+        high = self._high_before(2**62)
+        if high is None:
+            return closed
+        lo = high - self.window_s
+        tail = self.spark.read.parquet(self.panes).filter(F.col("sec") > F.lit(lo)).select("sec", "tag", "c")
+        return closed.unionByName(self._shape(_expand_panes(tail, self.window_s, self.slide_s, lo, None)))
+
+
 def windows_to_end(
     spark: SparkSession,
     posts: DataFrame,
@@ -226,26 +317,16 @@ def windows_to_end(
 ) -> DataFrame:
     """Run the sliding-window count (or, with ``rank_k``, the trending top-k) to the end of input.
 
-    Closed windows go to ``out_dir/closed``; the result adds the windows
-    still open in the state store.
+    Closed windows go to ``out_dir/closed`` once each; the returned result
+    adds the windows still open.
     """
-    counts = window_counts(occurrences(posts), window_s, slide_s)
-
-    def shape(batch: DataFrame) -> DataFrame:
-        full = with_window_end(batch, window_s)
-        return rank_windows(full, rank_k) if rank_k else full
-
-    run_available(_start(counts, "append", _batch_writer(f"{out_dir}/closed", shape), f"{out_dir}/checkpoint"))
-    closed_schema = (
-        "window_start timestamp, window_end timestamp, rank int, tag string, n bigint"
-        if rank_k
-        else "window_start timestamp, window_end timestamp, tag string, n bigint"
-    )
-    closed = _read_batches(spark, f"{out_dir}/closed", closed_schema)
-    still_open = open_counts(spark, f"{out_dir}/checkpoint", ["window_start", "tag"])
-    if still_open is None:
-        return closed
-    return closed.unionByName(shape(still_open))
+    if window_s % slide_s:
+        raise ValueError("the window length must be a multiple of the slide")
+    state = PaneWindows(spark, out_dir, window_s, slide_s, rank_k)
+    tags = occurrences(posts).select("received_at", "tag")
+    writer = tags.writeStream.option("checkpointLocation", state.checkpoint).trigger(availableNow=True)
+    run_available(writer.foreachBatch(state.write_batch).start())
+    return state.result()
 
 
 def event_time_to_end(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
