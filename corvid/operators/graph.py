@@ -201,6 +201,24 @@ def reachability_counts(edge_table: DataFrame, source: int, max_depth: int = 10)
     return bfs(edge_table, source, max_depth).groupBy("distance").agg(F.count(F.lit(1)).alias("n_heroes"))
 
 
+def mutual_links(links: DataFrame) -> DataFrame:
+    """Hero pairs that list each other, with how often each side lists the other.
+
+    Edges are first counted per (src, dst) with map-side partial
+    aggregation, then joined to themselves on the swapped pair; the join key
+    is the pair, so a hub hero does not concentrate the work in one task.
+    """
+    counted = edges(links).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    a, b = counted.alias("a"), counted.alias("b")
+    cond = (F.col("a.src") == F.col("b.dst")) & (F.col("a.dst") == F.col("b.src")) & (F.col("a.src") < F.col("a.dst"))
+    return a.join(b, cond, "inner").select(
+        F.col("a.src").alias("hero_a"),
+        F.col("a.dst").alias("hero_b"),
+        F.col("a.n").alias("a_lists_b"),
+        F.col("b.n").alias("b_lists_a"),
+    )
+
+
 # Reference SQL (DuckDB) for the graph queries. Lines are tokenised at runs of
 # spaces and tabs; a line counts only when every token is an unsigned bigint.
 _HERO_LINES = """
@@ -284,3 +302,10 @@ hits AS (SELECT d.distance + 1 AS degrees, count(*) AS directions
          WHERE e.dst = 1000 AND d.distance < 10 GROUP BY d.distance)
 SELECT CAST(degrees AS INTEGER) AS degrees, directions FROM hits ORDER BY degrees LIMIT 1
 """
+
+HERO_MUTUAL_LINKS_SQL = f"""
+WITH {_HERO_LINES}, counted AS (SELECT src, dst, count(*) AS n FROM edges GROUP BY src, dst)
+SELECT a.src AS hero_a, a.dst AS hero_b, a.n AS a_lists_b, b.n AS b_lists_a
+FROM counted a JOIN counted b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""

@@ -216,3 +216,71 @@ SELECT user_id, count(*) AS n, count(DISTINCT item_id) AS n_items, avg(rating) A
        min(rated_at) AS first_at, max(rated_at) AS last_at
 FROM ratings GROUP BY user_id
 """
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """The newest version of every (user, item) rating, and how many versions arrived.
+
+    Re-ratings arrive late, so the current opinion is the row with the
+    largest ``rated_at`` (a larger rating breaks a tie). A partial
+    aggregate folds versions map-side before the shuffle by (user, item).
+    """
+    newest = F.max(F.struct("rated_at", "rating"))
+    return (
+        ratings.filter(is_valid_rating())
+        .groupBy("user_id", "item_id")
+        .agg(newest.alias("v"), F.count(F.lit(1)).alias("n_versions"))
+        .select("user_id", "item_id", F.col("v.rating").alias("rating"), F.col("v.rated_at").alias("rated_at"),
+                "n_versions")
+    )
+
+
+def release_year(titles: DataFrame) -> Column:
+    """Year of a ``dd-Mon-yyyy`` release date, or null when absent or malformed."""
+    year = F.regexp_extract("release_date", r"^\d{2}-[A-Za-z]{3}-(\d{4})$", 1)
+    return F.when(year != "", year.cast("int"))
+
+
+def release_year_activity(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per release year: catalogue items, their rating events and mean rating.
+
+    Ratings are folded to one row per item before the join, so only the
+    catalogue-sized per-item table meets the titles. Items missing from the
+    catalogue have no year and are left out; unknown years form one group.
+    """
+    per_item = ratings.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("rated")
+    )
+    catalogue = titles.select("item_id", release_year(titles).alias("release_year"))
+    return (
+        catalogue.join(per_item, "item_id", "left")
+        .groupBy("release_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
+            (F.sum("total") / F.sum("rated")).alias("mean_rating"),
+        )
+    )
+
+
+LATEST_RATINGS_SQL = """
+SELECT user_id, item_id, rating, rated_at, n_versions FROM (
+  SELECT user_id, item_id, rating, rated_at,
+         count(*) OVER (PARTITION BY user_id, item_id) AS n_versions,
+         row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) AS k
+  FROM ratings
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 1 AND 5)
+WHERE k = 1
+"""
+
+TITLE_RELEASE_YEARS_SQL = """
+SELECT c.release_year, count(*) AS n_items, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS n_ratings,
+       sum(r.total) / sum(r.rated) AS mean_rating
+FROM (SELECT item_id,
+             CAST(nullif(regexp_extract(release_date, '^\\d{2}-[A-Za-z]{3}-(\\d{4})$', 1), '') AS INTEGER)
+               AS release_year
+      FROM titles) c
+LEFT JOIN (SELECT item_id, count(*) AS n, sum(rating) AS total, count(rating) AS rated
+           FROM ratings GROUP BY item_id) r USING (item_id)
+GROUP BY c.release_year
+"""

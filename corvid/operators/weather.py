@@ -148,3 +148,40 @@ SELECT station_id, CAST(obs_date // 100 AS INTEGER) AS month,
 FROM weather_obs WHERE measure_type IN ('TMIN', 'TMAX') AND temperature IS NOT NULL
 GROUP BY station_id, obs_date // 100
 """
+
+
+def precipitation_totals(weather: DataFrame) -> DataFrame:
+    """Per station and month (``yyyymm``): rain and snow totals and wet days.
+
+    A station can send several readings for a day, and re-sent copies
+    repeat them, so each day counts once with its largest reading; monthly
+    totals sum those daily values. ``total_prcp`` is in tenths of a mm,
+    ``total_snow`` in mm; ``wet_days`` counts days with rain above zero.
+    """
+    daily = (
+        weather.filter(F.col("measure_type").isin("PRCP", "SNOW") & F.col("temperature").isNotNull())
+        .groupBy("station_id", "obs_date", "measure_type")
+        .agg(F.max("temperature").alias("amount"))
+    )
+    rain = F.when(F.col("measure_type") == "PRCP", F.col("amount"))
+    return (
+        daily.withColumn("month", F.expr("obs_date div 100").cast("int"))
+        .groupBy("station_id", "month")
+        .agg(
+            F.sum(rain).cast("bigint").alias("total_prcp"),
+            F.sum(F.when(F.col("measure_type") == "SNOW", F.col("amount"))).cast("bigint").alias("total_snow"),
+            F.count(F.when(rain > 0, F.lit(1))).alias("wet_days"),
+        )
+    )
+
+
+STATION_PRECIPITATION_TOTALS_SQL = """
+SELECT station_id, CAST(obs_date // 100 AS INTEGER) AS month,
+       CAST(sum(CASE WHEN measure_type = 'PRCP' THEN amount END) AS BIGINT) AS total_prcp,
+       CAST(sum(CASE WHEN measure_type = 'SNOW' THEN amount END) AS BIGINT) AS total_snow,
+       count(CASE WHEN measure_type = 'PRCP' AND amount > 0 THEN 1 END) AS wet_days
+FROM (SELECT station_id, obs_date, measure_type, max(temperature) AS amount FROM weather_obs
+      WHERE measure_type IN ('PRCP', 'SNOW') AND temperature IS NOT NULL
+      GROUP BY station_id, obs_date, measure_type)
+GROUP BY station_id, obs_date // 100
+"""

@@ -78,3 +78,7 @@ def degrees_of_separation(
     spark: SparkSession, data_dir: str, source: int = SOURCE_HERO, target: int = TARGET_HERO
 ) -> DataFrame:
     return ops.separation(ops.edges(_links(spark, data_dir)), source, target, MAX_DEPTH)
+
+
+def hero_mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.mutual_links(_links(spark, data_dir))

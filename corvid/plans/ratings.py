@@ -71,3 +71,11 @@ def user_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_raters(_ratings(spark, data_dir))
+
+
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.latest_ratings(_ratings(spark, data_dir))
+
+
+def title_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.release_year_activity(_ratings(spark, data_dir), read_table(spark, data_dir, "titles"))

@@ -38,3 +38,7 @@ def station_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_extremes(_weather(spark, data_dir))
+
+
+def station_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.precipitation_totals(_weather(spark, data_dir))
