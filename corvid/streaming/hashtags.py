@@ -216,10 +216,6 @@ def ingest(posts: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     return writer.outputMode("append").start(table)
 
 
-def _counts_schema() -> str:
-    return "window_start timestamp, tag string, n bigint"
-
-
 def _pane_rows(batch: DataFrame) -> DataFrame:
     """Occurrences of one micro-batch folded into one-second panes ``(sec, tag, c)``."""
     secs = _epoch_seconds(F.col("received_at"))

@@ -144,3 +144,38 @@ def test_approx_raters_within_five_percent(spark, data_root, folder):
     assert len(got) == len(exact)
     for item, n in zip(exact.item_id, exact.n):
         assert got[item] >= 1 and abs(got[item] - n) <= 0.05 * n
+
+
+def _multiset(df):
+    from collections import Counter
+
+    return Counter(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_people_quarantine_law(spark, data_root, folder):
+    import tempfile
+
+    from corvid.sources.tables import read_table
+
+    data_dir = f"{data_root}/{folder}"
+    out = tempfile.mkdtemp(prefix="people-ingest-") + "/run"
+    clean = people_jobs.ingest_people(spark, data_dir, out_dir=out)
+    held = people_jobs.people_quarantine(spark, out)
+    source = _multiset(read_table(spark, data_dir, "people"))
+    assert _multiset(clean) + _multiset(held) == source
+    assert not set(_multiset(clean)) & set(_multiset(held))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ratings_quarantine_law(spark, data_root, folder):
+    import tempfile
+
+    from corvid.sources.tables import read_table
+
+    data_dir = f"{data_root}/{folder}"
+    out = tempfile.mkdtemp(prefix="ratings-ingest-") + "/run"
+    clean = rating_jobs.ingest_ratings(spark, data_dir, out_dir=out)
+    held = rating_jobs.ratings_quarantine(spark, out)
+    assert _multiset(clean) + _multiset(held) == _multiset(read_table(spark, data_dir, "ratings"))
+    assert held.count() > 0

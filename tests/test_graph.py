@@ -112,3 +112,19 @@ def test_bfs_matches_plain_queue(spark):
                 queue.append(nxt)
     got = {r.hero_id: r.distance for r in graph.bfs(_edges(spark, pairs), 0, 10).collect()}
     assert got == expected
+
+
+def test_quarantine_holds_every_malformed_line(spark, odd):
+    import tempfile
+
+    from corvid.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="hero-ingest-") + "/run"
+    jobs.ingest_hero_graph(spark, odd, out_dir=out)
+    held = spark.read.parquet(f"{out}/quarantine")
+    links = read_table(spark, odd, "hero_links")
+    valid_ids = graph.parse_lines(links).filter("valid").select("line_id")
+    assert held.count() + valid_ids.count() == links.count()
+    assert held.join(valid_ids, "line_id").count() == 0
+    original = {r.line_id: r.line for r in links.collect()}
+    assert all(original[r.line_id] == r.line for r in held.collect())
