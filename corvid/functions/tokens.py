@@ -21,14 +21,18 @@ def split_dropping_trailing(text: Column | str, delimiter: str) -> Column:
     empty tokens are kept, trailing empty tokens are dropped, an empty text
     gives one empty token and a text made only of delimiters gives none.
     A null text gives null.
+
+    One regex pass splits the text; trailing empties are then cut with
+    linear array functions, so no backtracking pattern ever scans a long run
+    of delimiters.
     """
     text = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(text, f"(?:{delimiter})+\\z", "")
-    return (
-        F.when(text == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, delimiter, -1))
+    parts = F.split(text, delimiter, -1)
+    from_end = F.array_position(F.reverse(F.transform(parts, lambda t: t != "")), True)
+    kept = F.when(from_end == 0, F.array().cast("array<string>")).otherwise(
+        F.slice(parts, F.lit(1), F.size(parts) - from_end + 1)
     )
+    return F.when(text == "", F.array(F.lit(""))).otherwise(kept)
 
 
 def space_tokens(text: Column | str) -> Column:
@@ -59,10 +63,7 @@ BLANKS = "[ \t]+"
 def blank_tokens(text: Column | str) -> Column:
     """Maximal runs of characters other than space and tab; no empty tokens."""
     text = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(text, f"^{BLANKS}|{BLANKS}\\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, BLANKS, -1)
-    )
+    return F.filter(F.split(text, BLANKS, -1), lambda t: t != "")
 
 
 def all_unsigned_longs(tokens: Column) -> Column:

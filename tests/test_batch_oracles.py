@@ -179,3 +179,40 @@ def test_ratings_quarantine_law(spark, data_root, folder):
     held = rating_jobs.ratings_quarantine(spark, out)
     assert _multiset(clean) + _multiset(held) == _multiset(read_table(spark, data_dir, "ratings"))
     assert held.count() > 0
+
+
+def test_split_rules_match_classic_jvm_split(spark):
+    from pyspark.sql import functions as F
+
+    from corvid.functions.tokens import blank_tokens, space_tokens, word_tokens
+
+    # Made-up lines covering empty, delimiter-only, leading, trailing and long delimiter runs.
+    lines = ["", " ", "   ", " a  b ", "a", "Don't!", "café", "...", "x" + "!" * 5000 + "y", "\tq  ", "a\tb c"]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    got = df.select(
+        "line",
+        space_tokens("line").alias("space"),
+        word_tokens("line").alias("word"),
+        blank_tokens("line").alias("blank"),
+    ).orderBy("i").collect()
+
+    def classic(text, pattern):
+        import re
+
+        if text == "":
+            return [""]
+        parts = re.split(pattern, text)
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    for row in got:
+        assert row.space == classic(row.line, " "), row.line[:20]
+        assert row.word == classic(row.line, "[^a-zA-Z0-9_]+"), row.line[:20]
+        assert row.blank == [t for t in re_split_blank(row.line) if t]
+
+
+def re_split_blank(text):
+    import re
+
+    return re.split("[ \t]+", text)
