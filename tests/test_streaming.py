@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvid.sources.tables import POSTS
+from corvid.plans import streams
 from corvid.streaming import hashtags as hs
 from tests.conftest import assert_matches_sql, assert_same_rows, duck
 
 CASES = {
-    "posts_stream_ingest": (hs.posts_stream_ingest, hs.POSTS_STREAM_INGEST_SQL),
-    "stream_hashtags": (hs.stream_hashtags, hs.STREAM_HASHTAGS_SQL),
-    "stream_hashtag_running_totals": (hs.stream_hashtag_running_totals, hs.STREAM_HASHTAG_RUNNING_TOTALS_SQL),
-    "stream_hashtag_windows": (hs.stream_hashtag_windows, hs.STREAM_HASHTAG_WINDOWS_SQL),
-    "trending_hashtags_stream": (hs.trending_hashtags_stream, hs.TRENDING_HASHTAGS_STREAM_SQL),
-    "hashtag_counts_event_time": (hs.hashtag_counts_event_time, hs.HASHTAG_COUNTS_EVENT_TIME_SQL),
+    "posts_stream_ingest": (streams.posts_stream_ingest, hs.POSTS_STREAM_INGEST_SQL),
+    "stream_hashtags": (streams.stream_hashtags, hs.STREAM_HASHTAGS_SQL),
+    "stream_hashtag_running_totals": (streams.stream_hashtag_running_totals, hs.STREAM_HASHTAG_RUNNING_TOTALS_SQL),
+    "stream_hashtag_windows": (streams.stream_hashtag_windows, hs.STREAM_HASHTAG_WINDOWS_SQL),
+    "trending_hashtags_stream": (streams.trending_hashtags_stream, hs.TRENDING_HASHTAGS_STREAM_SQL),
+    "hashtag_counts_event_time": (streams.hashtag_counts_event_time, hs.HASHTAG_COUNTS_EVENT_TIME_SQL),
 }
 
 
@@ -50,7 +51,7 @@ def test_one_tag_gives_one_count_in_each_of_300_windows(spark):
 
 
 def test_approx_distinct_per_hour_within_bound(spark, sf001):
-    got = {r.hour_start: r.approx_tags for r in hs.approx_distinct_tags_per_hour(spark, sf001).collect()}
+    got = {r.hour_start: r.approx_tags for r in streams.approx_distinct_tags_per_hour(spark, sf001).collect()}
     exact = duck(
         "SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS h, count(DISTINCT tag) AS n FROM ("
         "SELECT received_at, unnest(string_split(text, ' ')) AS tag FROM posts WHERE text IS NOT NULL) "
