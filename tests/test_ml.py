@@ -76,3 +76,23 @@ def test_unknown_user_gets_nothing(spark, sf0001):
     model = rec.fit_als(ratings)
     stranger = spark.createDataFrame([(2**31 - 5,)], "user_id int")
     assert model.recommendForUserSubset(stranger, 10).count() == 0
+
+
+def test_factor_model_is_kept_and_reloads(spark, sf0001):
+    import tempfile
+
+    from pyspark.ml.recommendation import ALSModel
+
+    out = tempfile.mkdtemp(prefix="als-fit-") + "/run"
+    factors = jobs.als_model_fit(spark, sf0001, out_dir=out).toPandas()
+    train = rec.training_rows(read_table(spark, sf0001, "ratings"))
+    assert (factors.side == "user").sum() == train.select("user_id").distinct().count()
+    assert (factors.side == "item").sum() == train.select("item_id").distinct().count()
+    assert factors.features.map(len).eq(10).all()
+    model = ALSModel.load(f"{out}/model")
+    scored = model.transform(train.limit(50)).toPandas()
+    users = factors[factors.side == "user"].set_index("id").features
+    items = factors[factors.side == "item"].set_index("id").features
+    for r in scored.itertuples():
+        expected = sum(a * b for a, b in zip(users[r.user_id], items[r.item_id]))
+        assert r.prediction == pytest.approx(expected, rel=1e-4, abs=1e-4)
