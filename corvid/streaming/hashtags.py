@@ -240,7 +240,8 @@ class PaneWindows:
     """Sliding-window counts kept as one-second panes, expanded to windows when they close.
 
     Each micro-batch folds its occurrences into ``(second, tag)`` panes and
-    writes them to a pane log next to the checkpoint, together with the
+    writes them to a pane log next to the checkpoint, partitioned by hour so
+    that closing a window reads only the hours it spans, together with the
     latest arrival second seen so far. Posts come in arrival order, so once
     that second reaches ``start + window`` no later post can fall in the
     window ``[start, start + window)``: such windows are expanded from the
@@ -268,8 +269,23 @@ class PaneWindows:
     def _shape(self, counts: DataFrame) -> DataFrame:
         return rank_windows(counts, self.rank_k) if self.rank_k else counts
 
+    def _panes_between(self, lo: int | None, hi: int | None) -> DataFrame:
+        """Logged panes with ``lo < sec <= hi``; the hour partitions outside are never read."""
+        panes = self.spark.read.parquet(self.panes)
+        if lo is not None:
+            panes = panes.filter((F.col("hour") >= F.lit(lo // 3600)) & (F.col("sec") > F.lit(lo)))
+        if hi is not None:
+            panes = panes.filter((F.col("hour") <= F.lit(hi // 3600)) & (F.col("sec") <= F.lit(hi)))
+        return panes
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _pane_rows(batch).write.mode("overwrite").parquet(f"{self.panes}/batch_id={batch_id}")
+        rows = _pane_rows(batch).select(
+            "sec", "tag", "c", F.floor(F.col("sec") / 3600).alias("hour"), F.lit(batch_id).alias("batch_id")
+        )
+        # Only the (hour, batch) partitions of this batch are replaced, so a replay is idempotent.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "hour", "batch_id"
+        ).parquet(self.panes)
         panes = self.spark.read.parquet(self.panes)
         seen = panes.filter(F.col("batch_id") == batch_id).agg(F.max("sec")).first()[0]
         before = self._high_before(batch_id)
@@ -281,9 +297,7 @@ class PaneWindows:
             return
         lo = None if before is None else before - self.window_s
         hi = high - self.window_s
-        needed = panes.filter(F.col("batch_id") <= batch_id).filter(F.col("sec") <= F.lit(hi + self.window_s - 1))
-        if lo is not None:
-            needed = needed.filter(F.col("sec") > F.lit(lo))
+        needed = self._panes_between(lo, hi + self.window_s - 1).filter(F.col("batch_id") <= batch_id)
         closing = _expand_panes(needed.select("sec", "tag", "c"), self.window_s, self.slide_s, lo, hi)
         self._shape(closing).write.mode("overwrite").parquet(f"{self.closed}/batch_id={batch_id}")
 
@@ -299,7 +313,7 @@ class PaneWindows:
         if high is None:
             return closed
         lo = high - self.window_s
-        tail = self.spark.read.parquet(self.panes).filter(F.col("sec") > F.lit(lo)).select("sec", "tag", "c")
+        tail = self._panes_between(lo, None).select("sec", "tag", "c")
         return closed.unionByName(self._shape(_expand_panes(tail, self.window_s, self.slide_s, lo, None)))
 
 
