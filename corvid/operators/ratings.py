@@ -284,3 +284,24 @@ LEFT JOIN (SELECT item_id, count(*) AS n, sum(rating) AS total, count(rating) AS
            FROM ratings GROUP BY item_id) r USING (item_id)
 GROUP BY c.release_year
 """
+
+
+def rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per item and calendar month (``yyyymm``, UTC) of ``rated_at``: rating events and mean rating.
+
+    The month comes from the epoch-day count, so it does not depend on the
+    session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    month = (F.year(day) * 100 + F.month(day)).cast("int")
+    return ratings.groupBy("item_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
+    )
+
+
+ITEM_RATING_TREND_SQL = """
+SELECT item_id,
+       CAST(strftime(DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER), '%Y%m') AS INTEGER) AS month,
+       count(*) AS n, avg(rating) AS mean_rating
+FROM ratings GROUP BY 1, 2
+"""

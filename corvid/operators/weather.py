@@ -185,3 +185,37 @@ FROM (SELECT station_id, obs_date, measure_type, max(temperature) AS amount FROM
       GROUP BY station_id, obs_date, measure_type)
 GROUP BY station_id, obs_date // 100
 """
+
+
+def flag_summary(weather: DataFrame) -> DataFrame:
+    """Per station: readings, readings that failed a quality check, and extremes with and without them.
+
+    A reading failed a check when its quality flag is set. ``min_tmin`` and
+    ``max_tmax`` use every reading; the ``_passed`` variants leave the
+    failed ones out, so a change between them shows flagged values that
+    would move the station's extremes.
+    """
+    failed = F.col("q_flag").isNotNull() & (F.trim(F.col("q_flag")) != "")
+    tmin = F.when(F.col("measure_type") == "TMIN", F.col("temperature"))
+    tmax = F.when(F.col("measure_type") == "TMAX", F.col("temperature"))
+    return weather.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count(F.when(failed, F.lit(1))).alias("n_failed"),
+        F.min(tmin).alias("min_tmin"),
+        F.min(F.when(~failed, tmin)).alias("min_tmin_passed"),
+        F.max(tmax).alias("max_tmax"),
+        F.max(F.when(~failed, tmax)).alias("max_tmax_passed"),
+    )
+
+
+FLAGGED_WEATHER_READINGS_SQL = """
+SELECT station_id, count(*) AS n_readings,
+       count(CASE WHEN q_flag IS NOT NULL AND trim(q_flag) <> '' THEN 1 END) AS n_failed,
+       min(CASE WHEN measure_type = 'TMIN' THEN temperature END) AS min_tmin,
+       min(CASE WHEN measure_type = 'TMIN' AND NOT (q_flag IS NOT NULL AND trim(q_flag) <> '')
+                THEN temperature END) AS min_tmin_passed,
+       max(CASE WHEN measure_type = 'TMAX' THEN temperature END) AS max_tmax,
+       max(CASE WHEN measure_type = 'TMAX' AND NOT (q_flag IS NOT NULL AND trim(q_flag) <> '')
+                THEN temperature END) AS max_tmax_passed
+FROM weather_obs GROUP BY station_id
+"""

@@ -79,3 +79,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.release_year_activity(_ratings(spark, data_dir), read_table(spark, data_dir, "titles"))
+
+
+def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.rating_trend(_ratings(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import weather as ops
-from corvid.sources.tables import read_table
+from corvid.sources.tables import WEATHER_FLAGGED, read_table
 
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,7 @@ def station_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.precipitation_totals(_weather(spark, data_dir))
+
+
+def flagged_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.flag_summary(read_table(spark, data_dir, "weather_obs", WEATHER_FLAGGED))

@@ -47,6 +47,17 @@ WEATHER = T.StructType(
     ]
 )
 
+# The full observation, with flags and time, for jobs that judge reading quality.
+WEATHER_FLAGGED = T.StructType(
+    WEATHER.fields
+    + [
+        T.StructField("m_flag", T.StringType()),
+        T.StructField("q_flag", T.StringType()),
+        T.StructField("s_flag", T.StringType()),
+        T.StructField("obs_time", T.StringType()),
+    ]
+)
+
 PURCHASES = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
@@ -112,6 +123,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table of ``data_dir`` with its declared schema (or ``schema``)."""
+    return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -15,6 +15,8 @@ CASES = {
     "title_release_years": (rating_jobs.title_release_years, ratings.TITLE_RELEASE_YEARS_SQL),
     "station_precipitation_totals": (weather_jobs.station_precipitation_totals, weather.STATION_PRECIPITATION_TOTALS_SQL),
     "hero_mutual_links": (graph_jobs.hero_mutual_links, graph.HERO_MUTUAL_LINKS_SQL),
+    "item_rating_trend": (rating_jobs.item_rating_trend, ratings.ITEM_RATING_TREND_SQL),
+    "flagged_weather_readings": (weather_jobs.flagged_weather_readings, weather.FLAGGED_WEATHER_READINGS_SQL),
 }
 
 
@@ -62,3 +64,9 @@ def test_mutual_links_need_both_directions(spark):
     )
     got = sorted(tuple(r) for r in graph.mutual_links(links).collect())
     assert got == [(1, 2, 1, 2), (3, 4, 1, 2)]
+
+
+def test_month_of_rating_is_utc(spark):
+    df = spark.createDataFrame([(1, 1, 4, 1735689599), (1, 1, 2, 1735689600)], "user_id bigint, item_id bigint, rating int, rated_at bigint")
+    got = sorted((r.month, r.n) for r in ratings.rating_trend(df).collect())
+    assert got == [(202412, 1), (202501, 1)]
