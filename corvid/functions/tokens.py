@@ -67,8 +67,3 @@ def blank_tokens(text: Column | str) -> Column:
     """Maximal runs of characters other than space and tab; no empty tokens."""
     text = F.col(text) if isinstance(text, str) else text
     return F.array_remove(F.split(text, BLANKS, -1), "")
-
-
-def all_unsigned_longs(tokens: Column) -> Column:
-    """True when every token is an unsigned decimal that fits in a bigint."""
-    return F.forall(tokens, lambda t: t.rlike("^[0-9]+$") & t.try_cast("bigint").isNotNull())

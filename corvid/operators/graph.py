@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.functions.tokens import all_unsigned_longs, blank_tokens
+from corvid.functions.tokens import blank_tokens
 from corvid.session import cut_lineage
 
 # Largest frontier or visited set (in nodes) that a search level broadcasts;
@@ -25,13 +25,17 @@ def parse_lines(links: DataFrame) -> DataFrame:
 
     A line is valid when it has at least one token and every token is an
     unsigned decimal that fits in a bigint. ``tokens`` is null when invalid.
+    Both checks are built-in expressions: a digits-only pattern over the
+    whole line, and a cast whose failures show up as null elements.
     """
     toks = blank_tokens("line")
-    valid = (F.size(toks) > 0) & all_unsigned_longs(toks)
+    ids = toks.try_cast("array<bigint>")
+    digits_only = F.col("line").rlike("^[ \t]*[0-9]+([ \t]+[0-9]+)*[ \t]*\\z")
+    valid = digits_only & (F.size(F.array_compact(ids)) == F.size(toks))
     return links.select(
         "line_id",
         "line",
-        F.when(valid, F.transform(toks, lambda t: t.cast("bigint"))).alias("tokens"),
+        F.when(valid, ids).alias("tokens"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 

@@ -125,7 +125,7 @@ def read_node_names(spark: SparkSession, path: str, require_quotes: bool = True)
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """``(node_id, neighbors)`` per line: the first whitespace-separated id and the rest."""
-    toks = F.transform(blank_tokens("value"), lambda t: t.cast("bigint"))
+    toks = blank_tokens("value").cast("array<bigint>")
     return (
         read_lines(spark, path)
         .select(toks.alias("t"))
