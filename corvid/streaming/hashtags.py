@@ -317,25 +317,44 @@ class PaneWindows:
         return closed.unionByName(self._shape(_expand_panes(tail, self.window_s, self.slide_s, lo, None)))
 
 
-def windows_to_end(
+def start_windows(
     spark: SparkSession,
     posts: DataFrame,
     out_dir: str,
     window_s: int = WINDOW_SECONDS,
     slide_s: int = SLIDE_SECONDS,
     rank_k: int | None = None,
-) -> DataFrame:
-    """Run the sliding-window count (or, with ``rank_k``, the trending top-k) to the end of input.
-
-    Closed windows go to ``out_dir/closed`` once each; the returned result
-    adds the windows still open.
+    processing_time: str | None = None,
+) -> tuple[StreamingQuery, PaneWindows]:
+    """Start the sliding-window count (or, with ``rank_k``, the trending top-k) and return at once.
+
+    With ``processing_time`` (for example ``"1 second"``) the query keeps
+    running and closes windows as posts arrive; without it the query drains
+    the input available now and stops. Closed windows go to
+    ``out_dir/closed`` once each; ``PaneWindows.result()`` adds the windows
+    still open. Restarting with the same ``out_dir`` resumes from the
+    checkpoint.
     """
     if window_s % slide_s:
         raise ValueError("the window length must be a multiple of the slide")
     state = PaneWindows(spark, out_dir, window_s, slide_s, rank_k)
     tags = occurrences(posts).select("received_at", "tag")
-    writer = tags.writeStream.option("checkpointLocation", state.checkpoint).trigger(availableNow=True)
-    run_available(writer.foreachBatch(state.write_batch).start())
+    writer = tags.writeStream.option("checkpointLocation", state.checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.foreachBatch(state.write_batch).start(), state
+
+
+def windows_to_end(
+    spark: SparkSession,
+    posts: DataFrame,
+    out_dir: str,
+    window_s: int = WINDOW_SECONDS,
+    slide_s: int = SLIDE_SECONDS,
+    rank_k: int | None = None,
+) -> DataFrame:
+    """Run the sliding-window count (or the trending top-k) to the end of the input available now."""
+    query, state = start_windows(spark, posts, out_dir, window_s, slide_s, rank_k)
+    run_available(query)
     return state.result()
 
 

@@ -120,3 +120,15 @@ def test_event_time_and_totals_across_restart(spark, sf0001):
         totals = hs.totals_to_end(spark, hs.read_posts(spark, staged), out_t)
     assert_matches_sql(events, hs.HASHTAG_COUNTS_EVENT_TIME_SQL, sf0001)
     assert_matches_sql(totals, hs.STREAM_HASHTAG_RUNNING_TOTALS_SQL, sf0001)
+
+
+def test_continuous_trigger_closes_windows_as_posts_arrive(spark, sf0001):
+    folder, paths = _split_posts(spark, sf0001, 2)
+    out = tempfile.mkdtemp(prefix="live-out-")
+    staged = _stage(paths, 2, folder)
+    query, state = hs.start_windows(spark, hs.read_posts(spark, staged), out, rank_k=10, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(state.result(), hs.TRENDING_HASHTAGS_STREAM_SQL, sf0001)
