@@ -42,16 +42,23 @@ TOP_K = 10
 
 
 def read_posts(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Posts under ``folder`` as an unbounded stream with the declared schema.
 
     New files dropped into the folder are picked up by later micro-batches.
+    ``fmt`` is any Spark file format (``parquet``, ``json``, ``csv``, ...)
+    and ``options`` are passed to its reader.
     """
-    reader = spark.readStream.schema(POSTS).option("pathGlobFilter", glob)
+    reader = spark.readStream.format(fmt).schema(POSTS).option("pathGlobFilter", glob).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 # --- transformations (the same for batch and stream) ------------------------------

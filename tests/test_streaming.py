@@ -132,3 +132,14 @@ def test_continuous_trigger_closes_windows_as_posts_arrive(spark, sf0001):
     finally:
         query.stop()
     assert_matches_sql(state.result(), hs.TRENDING_HASHTAGS_STREAM_SQL, sf0001)
+
+
+def test_posts_stream_from_json_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="posts-json-")
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    posts = spark.read.schema(POSTS).parquet(f"{sf0001}/posts.parquet")
+    posts.write.option("timestampFormat", micros).json(f"{folder}/in")
+    out = tempfile.mkdtemp(prefix="posts-json-out-")
+    stream = hs.read_posts(spark, f"{folder}/in", glob="*.json", fmt="json", timestampFormat=micros)
+    hs.run_available(hs.ingest(stream, f"{out}/posts", f"{out}/checkpoint"))
+    assert_same_rows(spark.read.schema(POSTS).parquet(f"{out}/posts"), duck(hs.POSTS_STREAM_INGEST_SQL, sf0001))
