@@ -46,11 +46,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and drop its lineage.
 
     Reliable checkpoints survive the loss of any executor, unlike local ones.
+    Writing a checkpoint re-runs the plan unless its rows are cached, so the
+    rows are kept just long enough to be computed once.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def expansion_partitions(spark: SparkSession) -> int:
