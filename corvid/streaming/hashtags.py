@@ -405,9 +405,13 @@ tags AS (
   WHERE starts_with(tag, '#'))
 """
 
-POSTS_STREAM_INGEST_SQL = "SELECT post_id, received_at, created_at, lang, text FROM posts"
+POSTS_STREAM_INGEST_SQL = """
+SELECT post_id, received_at AT TIME ZONE 'UTC' AS received_at, created_at AT TIME ZONE 'UTC' AS created_at,
+       lang, text
+FROM posts
+"""
 
-STREAM_HASHTAGS_SQL = f"WITH {_TAGS} SELECT post_id, received_at, tag FROM tags"
+STREAM_HASHTAGS_SQL = f"WITH {_TAGS} SELECT post_id, received_at AT TIME ZONE 'UTC' AS received_at, tag FROM tags"
 
 STREAM_HASHTAG_RUNNING_TOTALS_SQL = f"WITH {_TAGS} SELECT tag, count(*) AS n FROM tags GROUP BY tag"
 
