@@ -40,23 +40,26 @@ def parse_lines(links: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(links: DataFrame) -> DataFrame:
-    """``(hero_id, neighbors)`` for each valid line, in line order of tokens."""
-    return (
-        parse_lines(links)
-        .filter("valid")
-        .select(F.col("tokens")[0].alias("hero_id"), F.slice("tokens", 2, F.size("tokens")).alias("neighbors"))
+def valid_lines(links: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """``(hero_id, neighbors)`` for each valid line, in line order of tokens.
+
+    ``parsed`` may pass in an already tokenised :func:`parse_lines` result.
+    """
+    parsed = parse_lines(links) if parsed is None else parsed
+    return parsed.filter("valid").select(
+        F.col("tokens")[0].alias("hero_id"), F.slice("tokens", 2, F.size("tokens")).alias("neighbors")
     )
 
 
-def edges(links: DataFrame) -> DataFrame:
+def edges(links: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Directed ``(src, dst)`` edges, one per neighbour token, repeats kept."""
-    return valid_lines(links).select(F.col("hero_id").alias("src"), F.explode("neighbors").alias("dst"))
+    return valid_lines(links, parsed).select(F.col("hero_id").alias("src"), F.explode("neighbors").alias("dst"))
 
 
-def malformed_lines(links: DataFrame) -> DataFrame:
+def malformed_lines(links: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Lines that fail parsing, unchanged with their ``line_id``."""
-    return parse_lines(links).filter(~F.col("valid")).select("line_id", "line")
+    parsed = parse_lines(links) if parsed is None else parsed
+    return parsed.filter(~F.col("valid")).select("line_id", "line")
 
 
 def adjacency(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import graph as ops
@@ -22,11 +23,18 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_hero_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the edge table and the quarantine of malformed lines; return the edges."""
+    """Write the edge table and the quarantine of malformed lines; return the edges.
+
+    The lines are tokenised once and kept while both outputs are written.
+    """
     out_dir = out_dir or run_dir(spark, "ingest_hero_graph")
     links = _links(spark, data_dir)
-    ops.malformed_lines(links).write.parquet(f"{out_dir}/quarantine")
-    ops.edges(links).write.parquet(f"{out_dir}/edges")
+    parsed = ops.parse_lines(links).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ops.malformed_lines(links, parsed).write.parquet(f"{out_dir}/quarantine")
+        ops.edges(links, parsed).write.parquet(f"{out_dir}/edges")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/edges")
 
 
