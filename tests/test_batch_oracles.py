@@ -216,3 +216,38 @@ def re_split_blank(text):
     import re
 
     return re.split("[ \t]+", text)
+
+
+def test_tokenisers_match_brute_force_on_random_text(spark):
+    import random
+    import re
+
+    from corvid.functions.tokens import blank_tokens, hashtags, space_tokens, word_tokens
+
+    # Made-up strings over letters, digits, accents, punctuation, spaces, tabs and line breaks.
+    rng = random.Random(11)
+    alphabet = list("ab Z9_é#!.,' \t\n") + ["  ", "##", "x#"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 40))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = df.select(
+        "i",
+        space_tokens("t").alias("space"),
+        word_tokens("t").alias("word"),
+        blank_tokens("t").alias("blank"),
+        hashtags("t").alias("tags"),
+    ).collect()
+
+    def classic(text, pattern):
+        if text == "":
+            return [""]
+        parts = re.split(pattern, text)
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    for row in got:
+        text = texts[row.i]
+        assert row.space == classic(text, " ")
+        assert row.word == classic(text, "[^a-zA-Z0-9_]+")
+        assert row.blank == [t for t in re.split("[ \t]+", text) if t]
+        assert row.tags == [t for t in text.split(" ") if t.startswith("#")]
