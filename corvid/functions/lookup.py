@@ -1,8 +1,8 @@
 """A key-to-value lookup shipped once to every executor and applied by a vectorised UDF.
 
 This is the slow path next to a join and is meant for small catalogues
-applied to few rows (for example, naming a top-k after aggregation). The
-lookup's size is counted before anything is collected, and a lookup over
+applied to few rows (for example, naming a top-k after aggregation). At
+most ``max_entries + 1`` entries are ever collected, and a lookup over
 ``max_entries`` is refused so the caller can fall back to a join.
 """
 
@@ -26,10 +26,10 @@ def broadcast_lookup(
 
     Keys absent from the mapping, and null keys, give null.
     """
-    n = mapping.count()
-    if n > max_entries:
-        raise LookupTooLarge(f"lookup has {n} entries, more than {max_entries}")
-    table = mapping.select(key, value).toArrow()
+    # At most one entry more than allowed ever reaches the driver.
+    table = mapping.select(key, value).limit(max_entries + 1).toArrow()
+    if table.num_rows > max_entries:
+        raise LookupTooLarge(f"lookup has more than {max_entries} entries")
     entries = dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist()))
     shared = mapping.sparkSession.sparkContext.broadcast(entries)
     value_type = mapping.schema[value].dataType
