@@ -57,16 +57,18 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit integers; none for null or empty text."""
-        found = []
+        found: list[bytes] = []
         for piece in pieces(text or ""):
             words = WORDS.findall(piece)
-            known = self.known
-            if new := set(words).difference(known):
-                if len(known) + len(new) > self.most_words:
-                    known.clear()
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                new = {w for w, known in zip(words, ids, strict=True) if known is None}
+                if len(self.known) + len(new) > self.most_words:
+                    self.known.clear()
                     new = set(words)
                 self._learn(list(new))
-            found.append(b"".join(map(known.__getitem__, words)))
+                ids = map(self.known.__getitem__, words)
+            found.append(b"".join(ids))
         return np.frombuffer(b"".join(found), "<u4")
 
     def _learn(self, words: list[str]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import packing, token_files
+from corvid.llm import contamination, language, packing, privacy, quality, simhash, token_counts, token_files
 from corvid.session import run_dir
 
 
@@ -28,3 +28,49 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     read = token_files.read(spark, f"{out}/tokens")
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return read.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint over three-word shingles, and its group within two bits."""
+    return simhash.near_duplicates(_documents(spark, data_dir), shingle_words=3)
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram pieces in each document."""
+    return token_counts.count_tokens(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents.
+
+    The quarter with crc32 of the id's digits = 2 modulo 4 is held out of the fit.
+    """
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.predict(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and repetition counts, its quality, and whether it is kept."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    path = f"{run_dir(spark, 'quality')}/traits"
+    counted = quality.traits(_documents(spark, data_dir).select("doc_id", "text"))
+    counted.withColumn("row", F.struct("row.doc_id")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    judged = quality.judge(counted, quality.fit(counted))
+    return judged.select("row.doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, and the words beside it that would give it away."""
+    found = privacy.find_personal_data(_documents(spark, data_dir))
+    counts = [privacy.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in privacy.PATTERNS]
+    digest = F.sha2(privacy.span_text(F.col("spans"), len(privacy.PATTERNS)).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), privacy.span_text(F.col("spans")).alias("spans"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, changed or not, and how well it matches."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return contamination.find_items(_documents(spark, data_dir), items)
