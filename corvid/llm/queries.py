@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import contamination, language, packing, privacy, quality, simhash, token_counts, token_files
+from corvid.llm import (
+    contamination,
+    language,
+    licences,
+    packing,
+    privacy,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    token_files,
+)
 from corvid.session import run_dir
 
 
@@ -74,3 +85,21 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, changed or not, and how well it matches."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return contamination.find_items(_documents(spark, data_dir), items)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    left = substrings.remove_repeats(_documents(spark, data_dir), length=400)
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of a document that speaks of a licence, and the licence's family."""
+    return licences.find_notices(_documents(spark, data_dir), licences.fit(spark))
