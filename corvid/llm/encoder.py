@@ -72,18 +72,23 @@ class TextEncoder:
         return np.frombuffer(b"".join(found), "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode plain words in one text, a line each, since a call costs more than a word; others singly."""
-        plain = [w for w in words if PLAIN.fullmatch(w)]
+        """Encode plain words in one text, a line each, since a call costs more than a word; others singly.
+
+        A line break before a word is an id of its own.
+        """
+        lines = [w[1:] if w[0] == "\n" else w for w in words]
+        plain = [(w, line) for w, line in zip(words, lines, strict=True) if PLAIN.fullmatch(line)]
         if len(self.newline) == 1 and len(plain) > 1:
-            ids = np.array(self._ids(["\n".join(plain)])[0], "<u4")
+            ids = np.array(self._ids(["\n".join([line for _, line in plain])])[0], "<u4")
             ends = np.append(np.flatnonzero(ids == self.newline[0]), len(ids))
-            data, at = ids.tobytes(), 0
-            for word, end in zip(plain, (4 * ends).tolist(), strict=True):
-                self.known[word] = data[at:end]
+            data, at, newline = ids.tobytes(), 0, np.array(self.newline, "<u4").tobytes()
+            for (word, line), end in zip(plain, (4 * ends).tolist(), strict=True):
+                self.known[word] = data[at:end] if word is line else newline + data[at:end]
                 at = end + 4
             words = [w for w in words if w not in self.known]
-        for word, ids in zip(words, self._ids(words), strict=True):
-            self.known[word] = np.array(ids, "<u4").tobytes()
+        if words:
+            for word, ids in zip(words, self._ids(words), strict=True):
+                self.known[word] = np.array(ids, "<u4").tobytes()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
