@@ -1,9 +1,7 @@
 """A key-to-value lookup shipped once to every executor and applied by a vectorised UDF.
 
-This is the slow path next to a join and is meant for small catalogues
-applied to few rows (for example, naming a top-k after aggregation). At
-most ``max_entries + 1`` entries are ever collected, and a lookup over
-``max_entries`` is refused so the caller can fall back to a join.
+This is the slow path next to a join. It is for naming few rows, such as a
+top-k after aggregation: restrict the mapping to the keys of those rows first.
 """
 
 from __future__ import annotations
@@ -15,21 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class LookupTooLarge(ValueError):
-    """The lookup table has more entries than may be broadcast."""
-
-
-def broadcast_lookup(
-    mapping: DataFrame, key: str, value: str, max_entries: int = 1_000_000
-) -> Callable[[Column | str], Column]:
+def broadcast_lookup(mapping: DataFrame, key: str, value: str) -> Callable[[Column | str], Column]:
     """Broadcast ``mapping`` as a dict and return a function that looks keys up.
 
-    Keys absent from the mapping, and null keys, give null.
+    Keys absent from the mapping, and null keys, give null. The whole mapping
+    passes through the driver, so the caller bounds its size.
     """
-    # At most one entry more than allowed ever reaches the driver.
-    table = mapping.select(key, value).limit(max_entries + 1).toArrow()
-    if table.num_rows > max_entries:
-        raise LookupTooLarge(f"lookup has more than {max_entries} entries")
+    table = mapping.select(key, value).toArrow()
     entries = dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist()))
     shared = mapping.sparkSession.sparkContext.broadcast(entries)
     value_type = mapping.schema[value].dataType

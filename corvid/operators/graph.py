@@ -25,12 +25,13 @@ def parse_lines(links: DataFrame) -> DataFrame:
 
     A line is valid when it has at least one token and every token is an
     unsigned decimal that fits in a bigint. ``tokens`` is null when invalid.
-    Both checks are built-in expressions: a digits-only pattern over the
-    whole line, and a cast whose failures show up as null elements.
+    The checks are built-in expressions that take lines of any length: no
+    character but digits and separators, at least one digit, and a cast
+    whose failures show up as null elements.
     """
     toks = blank_tokens("line")
     ids = toks.try_cast("array<bigint>")
-    digits_only = F.col("line").rlike("^[ \t]*[0-9]+([ \t]+[0-9]+)*[ \t]*\\z")
+    digits_only = ~F.col("line").rlike("[^0-9 \t]") & F.col("line").rlike("[0-9]")
     valid = digits_only & (F.size(F.array_compact(ids)) == F.size(toks))
     return links.select(
         "line_id",
@@ -188,7 +189,7 @@ def separation(edge_table: DataFrame, source: int, target: int, max_rounds: int
     target are counted with repeats. No row when no round hits.
     """
     spark = edge_table.sparkSession
-    into_target = (
+    into_target = cut_lineage(
         edge_table.filter(F.col("dst") == F.lit(target))
         .groupBy(F.col("src").alias("hero_id"))
         .agg(F.count(F.lit(1)).alias("k"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 PART = "part"
 CLEAN = "clean"
@@ -28,12 +29,12 @@ def write_validated(df: DataFrame, is_valid: Column, out_dir: str) -> str:
     return out_dir
 
 
-def read_part(spark: SparkSession, out_dir: str, part: str, columns: list[str]) -> DataFrame:
+def read_part(spark: SparkSession, out_dir: str, part: str, schema: StructType) -> DataFrame:
     """Read one side of a dataset written by :func:`write_validated`.
 
-    The filter on the partition column prunes the other side's files.
+    The filter on the partition column prunes the other side's files. The
+    schema is given, so a dataset without rows reads as an empty table.
     """
-    df = spark.read.option("basePath", out_dir).parquet(out_dir)
-    if PART not in df.columns:
-        return df.select(*columns).limit(0)
-    return df.filter(F.col(PART) == part).select(*columns)
+    stored = StructType([*schema.fields, StructField(PART, StringType())])
+    df = spark.read.schema(stored).option("basePath", out_dir).parquet(out_dir)
+    return df.filter(F.col(PART) == part).select(*schema.names)

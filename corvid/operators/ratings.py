@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.functions.lookup import broadcast_lookup
+from corvid.session import cut_lineage
+
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
 
@@ -107,18 +110,11 @@ def top_items_named(ratings: DataFrame, titles: DataFrame, k: int = 10) -> DataF
 
 
 def top_items_by_lookup(ratings: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
-    """:func:`top_items_named`, naming the ``k`` rows from a broadcast lookup.
-
-    Falls back to a join when the catalogue is too large to broadcast.
-    """
-    from corvid.functions.lookup import LookupTooLarge, broadcast_lookup
-
-    lookup = title_lookup(titles)
-    try:
-        name_of = broadcast_lookup(lookup, "item_id", "title")
-    except LookupTooLarge:
-        return top_items_named(ratings, lookup, k)
-    return top_items(ratings, k).select("rank", "item_id", name_of("item_id").alias("title"), "n")
+    """:func:`top_items_named`, naming the ``k`` rows from a broadcast lookup of just their titles."""
+    top = cut_lineage(top_items(ratings, k))
+    lookup = title_lookup(titles).join(F.broadcast(top.select("item_id")), "item_id", "left_semi")
+    name_of = broadcast_lookup(lookup, "item_id", "title")
+    return top.select("rank", "item_id", name_of("item_id").alias("title"), "n")
 
 
 def items_by_popularity(ratings: DataFrame, titles: DataFrame) -> DataFrame:
@@ -219,17 +215,18 @@ FROM ratings GROUP BY user_id
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """The newest version of every (user, item) rating, and how many versions arrived.
+    """The newest version of every (user, item) rating, and how many different versions arrived.
 
     Re-ratings arrive late, so the current opinion is the row with the
     largest ``rated_at`` (a larger rating breaks a tie). A partial
-    aggregate folds versions map-side before the shuffle by (user, item).
+    aggregate folds versions map-side before the shuffle by (user, item). A
+    row sent again unchanged is no new version.
     """
     newest = F.max(F.struct("rated_at", "rating"))
     return (
         ratings.filter(is_valid_rating())
         .groupBy("user_id", "item_id")
-        .agg(newest.alias("v"), F.count(F.lit(1)).alias("n_versions"))
+        .agg(newest.alias("v"), F.count_distinct("rated_at", "rating").alias("n_versions"))
         .select("user_id", "item_id", F.col("v.rating").alias("rating"), F.col("v.rated_at").alias("rated_at"),
                 "n_versions")
     )
@@ -268,7 +265,7 @@ SELECT user_id, item_id, rating, rated_at, n_versions FROM (
   SELECT user_id, item_id, rating, rated_at,
          count(*) OVER (PARTITION BY user_id, item_id) AS n_versions,
          row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) AS k
-  FROM ratings
+  FROM (SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings)
   WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 1 AND 5)
 WHERE k = 1
 """

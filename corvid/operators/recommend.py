@@ -22,9 +22,10 @@ def training_rows(ratings: DataFrame) -> DataFrame:
 
 
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01, seed: int = 0):
-    """Explicit-feedback ALS on every rated row."""
+    """Explicit-feedback ALS on every rated row, in as many blocks as the session runs tasks at once."""
     from pyspark.ml.recommendation import ALS
 
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -34,6 +35,8 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: fl
         itemCol="item_id",
         ratingCol="rating",
         seed=seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         coldStartStrategy="drop",
     )
     return als.fit(training_rows(ratings))
@@ -46,12 +49,17 @@ def factors(model) -> DataFrame:
     return users.unionByName(items)
 
 
-def recommend(model, titles: DataFrame, k: int = 10) -> DataFrame:
+def recommend(model, titles: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """Top ``k`` items per trained user by predicted rating, ranked, with titles.
 
+    ``users`` (a ``user_id`` column) restricts the work to some users; those that weren't trained get no rows.
     Items the user already rated are not excluded.
     """
-    recs = model.recommendForAllUsers(k).select(
+    if users is None:
+        best = model.recommendForAllUsers(k)
+    else:
+        best = model.recommendForUserSubset(users.select(F.col("user_id").cast("int")).distinct(), k)
+    recs = best.select(
         F.col("user_id").cast("bigint").alias("user_id"),
         F.posexplode("recommendations").alias("pos", "rec"),
     )

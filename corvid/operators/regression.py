@@ -51,20 +51,23 @@ def fit(train: DataFrame, reg_param: float = 0.3, elastic_net: float = 0.8) -> D
     """One row: ``slope``, ``intercept`` and ``n_train`` of the elastic-net optimum.
 
     slope = sign(r) * max(|r| - a*l/sy, 0) / (1 + (1 - a)*l/sy) * sy/sx and
-    intercept = mean(y) - slope * mean(x), with population deviations.
+    intercept = mean(y) - slope * mean(x), with population deviations. If all
+    labels or all features are equal, the line is flat at the mean label.
     """
     stats = train.agg(
         F.avg("x").alias("mx"),
         F.avg("label").alias("my"),
         F.stddev_pop("x").alias("sx"),
         F.stddev_pop("label").alias("sy"),
-        F.corr("x", "label").alias("r"),
+        F.covar_pop("x", "label").alias("cov"),
         F.count(F.lit(1)).alias("n_train"),
     )
     lam, alpha = F.lit(float(reg_param)), F.lit(float(elastic_net))
-    r, sx, sy = F.col("r"), F.col("sx"), F.col("sy")
-    shrunk = F.greatest(F.abs(r) - alpha * lam / sy, F.lit(0.0))
+    sx, sy = F.nullif("sx", F.lit(0.0)), F.nullif("sy", F.lit(0.0))
+    r = F.col("cov") / (sx * sy)
+    shrunk = F.when(r.isNotNull(), F.greatest(F.abs(r) - alpha * lam / sy, F.lit(0.0)))
     slope = F.signum(r) * shrunk / (F.lit(1.0) + (F.lit(1.0) - alpha) * lam / sy) * sy / sx
+    slope = F.coalesce(slope, F.when(F.col("n_train") > 0, F.lit(0.0)))
     return stats.select(slope.alias("slope"), "mx", "my", "n_train").select(
         "slope", (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"), "n_train"
     )

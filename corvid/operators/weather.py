@@ -101,6 +101,31 @@ def monthly_extremes(weather: DataFrame) -> DataFrame:
     )
 
 
+def daily_consensus(weather: DataFrame) -> DataFrame:
+    """One agreed value per station, day and measure: the median reading, with spread and number of readings.
+
+    Equal readings all count. Readings are first counted by value, so a station that sends a day's
+    reading a million times gives one row per task and value to the median.
+    """
+    counted = (
+        weather.filter(F.col("temperature").isNotNull())
+        .groupBy("station_id", "obs_date", "measure_type", "temperature")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counted.groupBy("station_id", "obs_date", "measure_type").agg(
+        F.percentile("temperature", 0.5, F.col("n")).alias("reading"),
+        (F.max("temperature").cast("bigint") - F.min("temperature")).alias("spread"),
+        F.sum("n").alias("n_readings"),
+    )
+
+
+STATION_DAILY_CONSENSUS_SQL = """
+SELECT station_id, obs_date, measure_type, CAST(median(temperature) AS DOUBLE) AS reading,
+       CAST(max(temperature) AS BIGINT) - min(temperature) AS spread, count(*) AS n_readings
+FROM weather_obs WHERE temperature IS NOT NULL GROUP BY ALL
+"""
+
+
 # Reference SQL (DuckDB) for the weather queries.
 WEATHER_BY_MEASURE_SQL = "SELECT station_id, temperature FROM weather_obs WHERE measure_type = 'TMIN'"
 

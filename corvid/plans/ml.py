@@ -43,3 +43,13 @@ def als_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     model = rec.fit_als(read_table(spark, data_dir, "ratings"))
     titles = rating_ops.title_lookup(read_table(spark, data_dir, "titles"))
     return rec.recommend(model, titles, k)
+
+
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, users: tuple[int, ...] = (1,), k: int = 10
+) -> DataFrame:
+    """Fit the factor model on all ratings, then score the catalogue for the chosen users only."""
+    model = rec.fit_als(read_table(spark, data_dir, "ratings"))
+    titles = rating_ops.title_lookup(read_table(spark, data_dir, "titles"))
+    chosen = spark.createDataFrame([(user,) for user in users], "user_id bigint")
+    return rec.recommend(model, titles, k, chosen)

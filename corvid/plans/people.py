@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corvid.operators import people as ops
 from corvid.operators.quality import CLEAN, QUARANTINE, read_part, write_validated
 from corvid.session import run_dir
-from corvid.sources.tables import read_table
+from corvid.sources.tables import PEOPLE, read_table
 
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +57,9 @@ def ingest_people(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or run_dir(spark, "ingest_people")
     members = _people(spark, data_dir)
     write_validated(members, ops.is_valid_member(members), out_dir)
-    return read_part(spark, out_dir, CLEAN, ops.PEOPLE_COLUMNS)
+    return read_part(spark, out_dir, CLEAN, PEOPLE)
 
 
 def people_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined member rows of an :func:`ingest_people` run."""
-    return read_part(spark, out_dir, QUARANTINE, ops.PEOPLE_COLUMNS)
+    return read_part(spark, out_dir, QUARANTINE, PEOPLE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corvid.operators import ratings as ops
 from corvid.operators.quality import CLEAN, QUARANTINE, read_part, write_validated
 from corvid.session import run_dir
-from corvid.sources.tables import read_table
+from corvid.sources.tables import RATINGS, read_table
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +22,11 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write valid rating events to the clean table and the rest to quarantine."""
     out_dir = out_dir or run_dir(spark, "ingest_ratings")
     write_validated(_ratings(spark, data_dir), ops.is_valid_rating(), out_dir)
-    return read_part(spark, out_dir, CLEAN, ops.RATING_COLUMNS)
+    return read_part(spark, out_dir, CLEAN, RATINGS)
 
 
 def ratings_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_part(spark, out_dir, QUARANTINE, ops.RATING_COLUMNS)
+    return read_part(spark, out_dir, QUARANTINE, RATINGS)
 
 
 def ingest_titles(spark: SparkSession, data_dir: str) -> DataFrame:

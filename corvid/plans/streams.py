@@ -10,7 +10,8 @@ from corvid.streaming import hashtags as hs
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hs.read_posts(spark, data_dir, glob="posts.parquet")
+    # As a pattern, the path matches the table both as one file and as a folder of part files.
+    return hs.read_posts(spark, f"{data_dir}/posts.parque[t]")
 
 
 def posts_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -46,3 +46,7 @@ def station_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 def flagged_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flag_summary(read_table(spark, data_dir, "weather_obs", WEATHER_FLAGGED))
+
+
+def station_daily_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.daily_consensus(_weather(spark, data_dir))

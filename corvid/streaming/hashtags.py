@@ -4,17 +4,13 @@ The post table is replayed as an unbounded Parquet stream; every job keeps
 its progress and state in a checkpoint under the shared folder, so a stopped
 job resumes where it left off, with no row lost or written twice.
 
-Posts arrive in arrival-time order, so a window is complete once the newest
-arrival is a full window length past its start; its rows are then written
-exactly once, by an idempotent write keyed on the micro-batch id.
-
-* Sliding windows (:class:`PaneWindows`) keep one-second panes per tag in a
-  pane log beside the checkpoint and expand a window from its panes when it
-  closes, so the kept state is one row per (second, tag) rather than one per
-  (window, tag), 300 times fewer for a 300 s window sliding every second.
-* Tumbling windows by authoring time run as a Spark stateful aggregation in
-  append mode with a watermark; windows still open when a run ends are read
-  from the query's own state store (Spark's ``statestore`` reader).
+Posts may come in any order and in any batches. No batch closes a window: each one
+writes its own partial counts under its batch id, a replay replaces them, and results
+merge the partials of all batches. A late post just corrects the windows it belongs to.
+
+* Sliding windows (:class:`PaneWindows`) keep one-second panes per tag, stored by
+  window-long time slots, and rewrite only the slots that a batch touches.
+* Per-minute counts and hourly distinct tags merge partial counts and sketches on reading.
 
 Window starts are generated as ``explode(sequence(...))`` rather than
 ``window(..., slide)``: the same rows, without one 300-way projection per
@@ -25,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,17 +96,10 @@ def windowed_occurrences(tags: DataFrame, window_s: int = WINDOW_SECONDS, slide_
 
 
 def window_counts(
-    tags: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS, lateness_s: int = 0
+    tags: DataFrame, window_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS
 ) -> DataFrame:
-    """Occurrences per (sliding window, tag) by arrival time.
-
-    On a stream, the watermark closes a window once arrivals are
-    ``window_s + lateness_s`` past its start; ``lateness_s`` is how far out
-    of arrival order a row may come and still count.
-    """
+    """Occurrences per (sliding window, tag) by arrival time."""
     rows = windowed_occurrences(tags, window_s, slide_s)
-    if tags.isStreaming:
-        rows = rows.withWatermark("window_start", f"{window_s + lateness_s} seconds")
     return rows.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -125,13 +115,11 @@ def rank_windows(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n")
 
 
-def event_time_counts(posts: DataFrame, window_s: int = 60, max_delay_s: int = 3600, slack_s: int = 300) -> DataFrame:
+def event_time_counts(posts: DataFrame, window_s: int = 60, max_delay_s: int = 3600) -> DataFrame:
     """Occurrences per (tumbling window of authoring time, tag).
 
     A post counts only when it arrives at most ``max_delay_s`` after it was
-    written; that rule depends on the row alone. On a stream, the watermark
-    trails by ``max_delay_s + window_s + slack_s`` so no post that passes
-    the rule is ever dropped as late.
+    written; that rule depends on the row alone.
     """
     on_time = posts.filter(
         (F.unix_micros("received_at") - F.unix_micros("created_at")) <= F.lit(max_delay_s * 1_000_000)
@@ -140,18 +128,13 @@ def event_time_counts(posts: DataFrame, window_s: int = 60, max_delay_s: int = 3
         F.timestamp_seconds(_aligned(F.col("created_at"), window_s)).alias("window_start"),
         F.explode(hashtags("text")).alias("tag"),
     )
-    if posts.isStreaming:
-        rows = rows.withWatermark("window_start", f"{max_delay_s + window_s + slack_s} seconds")
     return rows.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_distinct_tags(tags: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """Estimated distinct tags per hour of arrival, from mergeable DataSketches HLL sketches."""
+def hourly_tag_sketches(tags: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """A mergeable DataSketches HLL sketch of the tags of each hour of arrival."""
     rows = tags.select(F.timestamp_seconds(_aligned(F.col("received_at"), 3600)).alias("hour_start"), "tag")
-    if tags.isStreaming:
-        rows = rows.withWatermark("hour_start", "3600 seconds")
-    sketch = F.hll_sketch_agg("tag", lg_config_k)
-    return rows.groupBy("hour_start").agg(F.hll_sketch_estimate(sketch).alias("approx_tags"))
+    return rows.groupBy("hour_start").agg(F.hll_sketch_agg("tag", lg_config_k).alias("sketch"))
 
 
 def running_totals(tags: DataFrame) -> DataFrame:
@@ -184,24 +167,6 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str) -> StreamingQuery:
     return writer.foreachBatch(sink).start()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*").drop("batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def _read_batches_with_id(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{schema}, batch_id int")
-        raise
-
-
 def open_counts(spark: SparkSession, checkpoint: str, key_fields: list[str]) -> DataFrame | None:
     """Groups still held in a count aggregation's state: the windows not yet closed."""
     try:
@@ -229,99 +194,79 @@ def _pane_rows(batch: DataFrame) -> DataFrame:
     return batch.groupBy(secs.alias("sec"), "tag").agg(F.count(F.lit(1)).alias("c"))
 
 
-def _expand_panes(panes: DataFrame, window_s: int, slide_s: int, lo: int | None, hi: int | None) -> DataFrame:
-    """Counts of the windows with ``lo < start <= hi`` (epoch seconds) from the panes inside them."""
+def _expand_panes(panes: DataFrame, window_s: int, slide_s: int) -> DataFrame:
+    """Counts of every window that holds one of the panes."""
     n = expansion_partitions(panes.sparkSession)
     spread = panes.repartition(n, "sec", "tag")
-    starts = spread.select(F.explode(sliding_window_starts(F.timestamp_seconds("sec"), window_s, slide_s)).alias("s"),
-                           "tag", "c")
-    if lo is not None:
-        starts = starts.filter(F.col("s") > F.lit(lo))
-    if hi is not None:
-        starts = starts.filter(F.col("s") <= F.lit(hi))
+    starts = spread.select(
+        F.explode(sliding_window_starts(F.timestamp_seconds("sec"), window_s, slide_s)).alias("s"), "tag", "c"
+    )
     counts = starts.groupBy("s", "tag").agg(F.sum("c").alias("n"))
     return with_window_end(counts.select(F.timestamp_seconds("s").alias("window_start"), "tag", "n"), window_s)
 
 
 class PaneWindows:
-    """Sliding-window counts kept as one-second panes, expanded to windows when they close.
-
-    Each micro-batch folds its occurrences into ``(second, tag)`` panes and
-    writes them to a pane log next to the checkpoint, partitioned by hour so
-    that closing a window reads only the hours it spans, together with the
-    latest arrival second seen so far. Posts come in arrival order, so once
-    that second reaches ``start + window`` no later post can fall in the
-    window ``[start, start + window)``: such windows are expanded from the
-    pane log and written once. Every write is keyed by the micro-batch id
-    and replaces what a failed attempt left, so replays are idempotent. The
-    kept state is one row per (second, tag), not one per (window, tag).
+    """Sliding-window counts, kept up to date from one-second panes.
+
+    Time is cut into slots as long as a window. Each micro-batch folds its occurrences
+    into ``(second, tag)`` panes, stored by slot and batch id in the job's checkpoint
+    folder. The windows that these can change start in the same slot or the one before;
+    those slots of the output table are counted anew and replaced. The result is the same for any
+    order and batching of posts, and replaying a batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, window_s: int, slide_s: int, rank_k: int | None):
         self.spark, self.window_s, self.slide_s, self.rank_k = spark, window_s, slide_s, rank_k
-        self.panes = f"{out_dir}/window_state/panes"
-        self.progress = f"{out_dir}/window_state/progress"
-        self.closed = f"{out_dir}/closed"
         self.checkpoint = f"{out_dir}/checkpoint"
+        self.panes = f"{self.checkpoint}/panes"
+        self.windows = f"{out_dir}/windows"
 
-    def _high_before(self, batch_id: int) -> int | None:
-        try:
-            done = self.spark.read.parquet(self.progress)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return done.filter(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
-
-    def _shape(self, counts: DataFrame) -> DataFrame:
-        return rank_windows(counts, self.rank_k) if self.rank_k else counts
-
-    def _panes_between(self, lo: int | None, hi: int | None) -> DataFrame:
-        """Logged panes with ``lo < sec <= hi``; the hour partitions outside are never read."""
-        panes = self.spark.read.parquet(self.panes)
-        if lo is not None:
-            panes = panes.filter((F.col("hour") >= F.lit(lo // 3600)) & (F.col("sec") > F.lit(lo)))
-        if hi is not None:
-            panes = panes.filter((F.col("hour") <= F.lit(hi // 3600)) & (F.col("sec") <= F.lit(hi)))
-        return panes
+    def _slot(self, seconds: Column) -> Column:
+        return F.floor(seconds / F.lit(self.window_s))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _pane_rows(batch).select(
-            "sec", "tag", "c", F.floor(F.col("sec") / 3600).alias("hour"), F.lit(batch_id).alias("batch_id")
-        )
-        # Only the (hour, batch) partitions of this batch are replaced, so a replay is idempotent.
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "hour", "batch_id"
-        ).parquet(self.panes)
-        panes = self.spark.read.parquet(self.panes)
-        seen = panes.filter(F.col("batch_id") == batch_id).agg(F.max("sec")).first()[0]
-        before = self._high_before(batch_id)
-        high = max(v for v in (before, seen) if v is not None) if (before, seen) != (None, None) else None
-        self.spark.createDataFrame([(high,)], "high bigint").write.mode("overwrite").parquet(
-            f"{self.progress}/batch_id={batch_id}"
-        )
-        if high is None:
+        rows = _pane_rows(batch).select("sec", "tag", "c", self._slot(F.col("sec")).alias("slot"))
+        self._replace(rows.withColumn("batch_id", F.lit(batch_id)), self.panes, "slot", "batch_id")
+        panes = _read_if_any(self.spark, self.panes)
+        if panes is None:  # no tag so far
             return
-        lo = None if before is None else before - self.window_s
-        hi = high - self.window_s
-        needed = self._panes_between(lo, hi + self.window_s - 1).filter(F.col("batch_id") <= batch_id)
-        closing = _expand_panes(needed.select("sec", "tag", "c"), self.window_s, self.slide_s, lo, hi)
-        self._shape(closing).write.mode("overwrite").parquet(f"{self.closed}/batch_id={batch_id}")
+        # One row for each slot of the batch: as many as its time span has windows side by side.
+        touched = [r["slot"] for r in panes.filter(F.col("batch_id") == batch_id).select("slot").distinct().collect()]
+        if not touched:
+            return
+        changed = sorted({s - back for s in touched for back in (0, 1)})
+        needed = sorted({s + ahead for s in changed for ahead in (0, 1)})
+        panes = panes.filter(F.col("slot").isin(needed) & (F.col("batch_id") <= batch_id))
+        counts = _expand_panes(panes.select("sec", "tag", "c"), self.window_s, self.slide_s)
+        counts = counts.withColumn("slot", self._slot(_epoch_seconds(F.col("window_start"))))
+        counts = counts.filter(F.col("slot").isin(changed)).drop("slot")
+        shaped = rank_windows(counts, self.rank_k) if self.rank_k else counts
+        slot = self._slot(_epoch_seconds(F.col("window_start")))
+        self._replace(shaped.withColumn("slot", slot), self.windows, "slot")
+
+    def _replace(self, rows: DataFrame, path: str, *parts: str) -> None:
+        """Write ``rows``, replacing just the partitions that they belong to."""
+        writer = rows.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*parts).parquet(path)
 
     def result(self) -> DataFrame:
-        """Closed windows plus those still open at the end of the input so far."""
-        schema = (
-            "window_start timestamp, window_end timestamp, rank int, tag string, n bigint"
-            if self.rank_k
-            else "window_start timestamp, window_end timestamp, tag string, n bigint"
-        )
-        closed = _read_batches(self.spark, self.closed, schema)
-        high = self._high_before(2**62)
-        if high is None:
-            return closed
-        lo = high - self.window_s
-        tail = self._panes_between(lo, None).select("sec", "tag", "c")
-        return closed.unionByName(self._shape(_expand_panes(tail, self.window_s, self.slide_s, lo, None)))
+        """All windows of the input so far."""
+        found = _read_if_any(self.spark, self.windows)
+        if found is not None:
+            return found.drop("slot")
+        rank = "rank int, " if self.rank_k else ""
+        schema = f"window_start timestamp, window_end timestamp, {rank}tag string, n bigint"
+        return self.spark.createDataFrame([], schema)
+
+
+def _read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written to it yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def start_windows(
@@ -336,11 +281,10 @@ def start_windows(
     """Start the sliding-window count (or, with ``rank_k``, the trending top-k) and return at once.
 
     With ``processing_time`` (for example ``"1 second"``) the query keeps
-    running and closes windows as posts arrive; without it the query drains
-    the input available now and stops. Closed windows go to
-    ``out_dir/closed`` once each; ``PaneWindows.result()`` adds the windows
-    still open. Restarting with the same ``out_dir`` resumes from the
-    checkpoint.
+    running and updates windows as posts arrive; without it the query drains
+    the input available now and stops. The windows are in ``out_dir/windows``
+    and in ``PaneWindows.result()``. Restarting with the same ``out_dir``
+    resumes from the checkpoint.
     """
     if window_s % slide_s:
         raise ValueError("the window length must be a multiple of the slide")
@@ -365,19 +309,19 @@ def windows_to_end(
     return state.result()
 
 
-def event_time_to_end(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
-    """Per-minute counts by authoring time, closed minutes plus those still open."""
-    counts = event_time_counts(posts)
+def _partials_to_end(posts: DataFrame, shape: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame | None:
+    """Write ``shape`` of every micro-batch under its batch id, and return all of them, or None without a batch."""
+    run_available(_start(posts, "append", _batch_writer(f"{out_dir}/partials", shape), f"{out_dir}/checkpoint"))
+    partials = _read_if_any(posts.sparkSession, f"{out_dir}/partials")
+    return None if partials is None else partials.drop("batch_id")
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return with_window_end(batch, 60)
 
-    run_available(_start(counts, "append", _batch_writer(f"{out_dir}/closed", shape), f"{out_dir}/checkpoint"))
-    closed = _read_batches(
-        spark, f"{out_dir}/closed", "window_start timestamp, window_end timestamp, tag string, n bigint"
-    )
-    still_open = open_counts(spark, f"{out_dir}/checkpoint", ["window_start", "tag"])
-    return closed if still_open is None else closed.unionByName(shape(still_open))
+def event_time_to_end(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
+    """Per-minute counts by authoring time, summed over the batches in which the posts came."""
+    partials = _partials_to_end(posts, event_time_counts, out_dir)
+    if partials is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, n bigint")
+    return with_window_end(partials.groupBy("window_start", "tag").agg(F.sum("n").alias("n")), 60)
 
 
 def totals_to_end(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
@@ -389,11 +333,12 @@ def totals_to_end(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFr
 
 
 def hourly_to_end(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
-    """Distinct-tag estimates per hour: the latest estimate logged for each hour."""
-    estimates = hourly_distinct_tags(occurrences(posts))
-    run_available(_start(estimates, "update", _batch_writer(f"{out_dir}/changes"), f"{out_dir}/checkpoint"))
-    log = _read_batches_with_id(spark, f"{out_dir}/changes", "hour_start timestamp, approx_tags bigint")
-    return log.groupBy("hour_start").agg(F.max_by("approx_tags", "batch_id").alias("approx_tags"))
+    """Distinct-tag estimates per hour, from the merged sketches of all batches."""
+    partials = _partials_to_end(posts, lambda batch: hourly_tag_sketches(occurrences(batch)), out_dir)
+    if partials is None:
+        return spark.createDataFrame([], "hour_start timestamp, approx_tags bigint")
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return partials.groupBy("hour_start").agg(merged.alias("approx_tags"))
 
 
 # Reference SQL (DuckDB) for the stream jobs, evaluated over the whole posts table.

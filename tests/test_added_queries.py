@@ -32,7 +32,7 @@ def test_latest_version_wins(spark):
     rows = [(1, 5, 2, 100), (1, 5, 4, 300), (1, 5, 4, 300), (1, 6, None, 50), (2, 5, 3, 10)]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating int, rated_at bigint")
     got = sorted(tuple(r) for r in ratings.latest_ratings(df).collect())
-    assert got == [(1, 5, 4, 300, 3), (2, 5, 3, 10, 1)]
+    assert got == [(1, 5, 4, 300, 2), (2, 5, 3, 10, 1)]
 
 
 def test_release_year_parsing(spark):

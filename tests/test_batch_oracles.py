@@ -107,7 +107,7 @@ def test_title_attach_modes(spark):
 
 
 def test_lookup_udf_matches_join(spark, sf001):
-    from corvid.functions.lookup import LookupTooLarge, broadcast_lookup
+    from corvid.functions.lookup import broadcast_lookup
     from corvid.sources.tables import read_table
 
     lookup = ratings.title_lookup(read_table(spark, sf001, "titles"))
@@ -116,8 +116,6 @@ def test_lookup_udf_matches_join(spark, sf001):
     via_udf = sorted((r.item_id, r.title) for r in ids.select("item_id", name_of("item_id").alias("title")).collect())
     via_join = sorted((r.item_id, r.title) for r in ratings.attach_titles(ids, lookup).collect())
     assert via_udf == via_join
-    with pytest.raises(LookupTooLarge):
-        broadcast_lookup(lookup, "item_id", "title", max_entries=10)
 
 
 def test_quantiles_within_rank_error(spark, sf001):
