@@ -39,12 +39,12 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering up to ``most_words`` words.
+    """Encodes texts with a byte-level BPE tokenizer, remembering about ``most_words`` words used last.
 
     Special tokens' names inside a text are ordinary text.
     """
 
-    def __init__(self, spec: str, most_words: int = 1_000_000):
+    def __init__(self, spec: str, most_words: int = 1_600_000):
         from tokenizers import Tokenizer
 
         if (json.loads(spec).get("pre_tokenizer") or {}).get("type") != "ByteLevel":
@@ -54,6 +54,7 @@ class TextEncoder:
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit integers; none for null or empty text."""
@@ -63,10 +64,12 @@ class TextEncoder:
             ids = list(map(self.known.get, words))
             if None in ids:
                 new = {w for w, known in zip(words, ids, strict=True) if known is None}
-                if len(self.known) + len(new) > self.most_words:
-                    self.known.clear()
+                if 2 * (len(self.known) + len(new)) > self.most_words:
+                    self.older, self.known = self.known, {}
                     new = set(words)
-                self._learn(list(new))
+                again = new & self.older.keys()
+                self.known.update((w, self.older.pop(w)) for w in again)
+                self._learn(list(new - again))
                 ids = map(self.known.__getitem__, words)
             found.append(b"".join(ids))
         return np.frombuffer(b"".join(found), "<u4")

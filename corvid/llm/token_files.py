@@ -145,6 +145,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum(tokens).alias("n"))
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("parts_before"))
     found = blocks.mapInArrow(documents, "part long, doc_id long, start long, ids binary")
-    return found.join(parts, "part").select(
+    # There are only as many parts as the writing shuffle had partitions.
+    return found.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("start") + F.col("parts_before")).alias("start"), "ids"
     )
