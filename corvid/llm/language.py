@@ -65,14 +65,17 @@ def arcs(word: str, pieces: dict[str, tuple[float, ...]]) -> list[list[tuple[int
 
 def log_likelihoods(word: str, model: LanguageModel) -> list[float]:
     """Log likelihood of the word in each language, over all segmentations."""
-    pieces, paths = model.pieces, arcs(word, model.pieces)
-    out = []
-    for language in range(len(model.languages)):
-        forward = [1.0]
-        for found in paths:
-            forward.append(sum(forward[i] * (pieces[p][language] if p else UNKNOWN) for i, p in found))
-        out.append(math.log(forward[-1]))
-    return out
+    marked, chances_of = SPACE + word, model.pieces.get
+    forward = [(1.0,) * len(model.languages)]
+    for end in range(1, len(marked) + 1):
+        total, chances = [0.0] * len(model.languages), None
+        for start in range(max(0, end - LONGEST_PIECE), end):
+            if chances := chances_of(marked[start:end]):
+                total = [t + f * c for t, f, c in zip(total, forward[start], chances, strict=True)]
+        if not chances:  # no piece has this letter alone
+            total = [t + f * UNKNOWN for t, f in zip(total, forward[end - 1], strict=True)]
+        forward.append(total)
+    return [math.log(x) for x in forward[-1]]
 
 
 def expected_pieces(word: str, language: int, model: LanguageModel) -> Iterator[tuple[str, float]]:
