@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 PLAIN = re.compile(f" ?[^{SPACES}]+")
 WORD_STARTS = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 PIECE_CHARS = 1 << 19
+#: The tokenizer's split pattern always cuts between a Latin letter and a closing run of these.
+MARKS = string.punctuation
+LAST_LATIN = "\u024f"
 
 
 def tokenizer_spec(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -69,12 +73,23 @@ class TextEncoder:
                     new = set(words)
                 again = new & self.older.keys()
                 self.known.update((w, self.older.pop(w)) for w in again)
-                self._learn(list(new - again))
+                self._learn(new - again)
                 ids = map(self.known.__getitem__, words)
             found.append(b"".join(ids))
         return np.frombuffer(b"".join(found), "<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
+        """Words that end in punctuation are put together from the word without it and the punctuation."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem[-1:].isalpha() and stem[-1] <= LAST_LATIN:
+                parts[word] = stem, word[len(stem) :]
+        needed = words.difference(parts).union(*parts.values()) if parts else words
+        self._encode_words([w for w in needed if w not in self.known])
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in parts.items())
+
+    def _encode_words(self, words: list[str]) -> None:
         """Encode plain words in one text, a line each, since a call costs more than a word; others singly.
 
         A line break before a word is an id of its own.
