@@ -7,11 +7,11 @@ algorithm finds in one pass; a text's is the product over its words.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ LONGEST_PIECE = 16
 UNKNOWN = 1e-7
 #: Added to every piece's expected count.
 SMOOTHING = 0.05
+WORDS_AT_ONCE = 1 << 15
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,58 +43,75 @@ def words_of(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``pieces`` has each piece's probabilities, one for each of ``languages``."""
+    """``chances`` has a row for each piece, and last one for letters in no piece, and a column for each language."""
 
     languages: tuple[str, ...]
-    pieces: dict[str, tuple[float, ...]]
+    pieces: tuple[str, ...]
+    chances: np.ndarray
 
 
-def arcs(word: str, pieces: dict[str, tuple[float, ...]]) -> list[list[tuple[int, str]]]:
-    """For each end in the word (marked as a word's start), the pieces that end there and where they start.
+class PieceFinder:
+    """Finds all places of a vocabulary's pieces in words."""
 
-    A letter that no piece covers is an arc with an empty name.
+    def __init__(self, pieces: tuple[str, ...]):
+        import ahocorasick
+
+        self.matches = ahocorasick.Automaton()
+        for i, piece in enumerate(pieces):
+            self.matches.add_word(piece, i)
+        self.matches.make_automaton()
+        self.sizes = np.array([*map(len, pieces), 1])
+
+
+class Cuts:
+    """All ways to cut words into pieces, as arcs between states.
+
+    A word, marked at its start, has a state before each character and one at its end. Each place of a piece is an
+    arc between two of them, and so is each letter that is no piece by itself.
     """
-    marked = SPACE + word
-    out = []
-    for end in range(1, len(marked) + 1):
-        found = [(i, marked[i:end]) for i in range(max(0, end - LONGEST_PIECE), end) if marked[i:end] in pieces]
-        if not found or found[-1][0] != end - 1:
-            found.append((end - 1, ""))
-        out.append(found)
-    return out
-
-
-def log_likelihoods(word: str, model: LanguageModel) -> list[float]:
-    """Log likelihood of the word in each language, over all segmentations."""
-    marked, chances_of = SPACE + word, model.pieces.get
-    forward = [(1.0,) * len(model.languages)]
-    for end in range(1, len(marked) + 1):
-        total, chances = [0.0] * len(model.languages), None
-        for start in range(max(0, end - LONGEST_PIECE), end):
-            if chances := chances_of(marked[start:end]):
-                total = [t + f * c for t, f, c in zip(total, forward[start], chances, strict=True)]
-        if not chances:  # no piece has this letter alone
-            total = [t + f * UNKNOWN for t, f in zip(total, forward[end - 1], strict=True)]
-        forward.append(total)
-    return [math.log(x) for x in forward[-1]]
-
-
-def expected_pieces(word: str, language: int, model: LanguageModel) -> Iterator[tuple[str, float]]:
-    """How often each piece is expected in the word, over all segmentations by their probability."""
-    paths = [
-        [(i, p, model.pieces[p][language] if p else UNKNOWN) for i, p in found] for found in arcs(word, model.pieces)
-    ]
-    forward = [1.0]
-    for found in paths:
-        forward.append(sum(forward[i] * chance for i, _, chance in found))
-    backward = [0.0] * len(paths) + [1.0]
-    for end in range(len(paths), 0, -1):
-        for start, _, chance in paths[end - 1]:
-            backward[start] += backward[end] * chance
-    for end, found in enumerate(paths, 1):
-        for start, piece, chance in found:
-            if piece:
-                yield piece, forward[start] * chance * backward[end] / forward[-1]
+
+    def __init__(self, words: list[str], finder: PieceFinder):
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        found = finder.matches.iter("".join([SPACE + word for word in words]))
+        found = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2)
+        alone = np.zeros(lengths.sum(), bool)
+        alone[found[finder.sizes[found[:, 1]] == 1, 0]] = True
+        strange = np.flatnonzero(~alone)
+        last = np.concatenate([found[:, 0], strange])
+        self.piece = np.concatenate([found[:, 1], np.full(len(strange), len(finder.sizes) - 1)])
+        self.word = np.repeat(np.arange(len(words)), lengths)[last]
+        self.end = last + 1 + self.word
+        self.start = self.end - finder.sizes[self.piece]
+        self.finals = np.cumsum(lengths + 1) - 1
+        self.firsts = self.finals - lengths
+
+    def _steps(self, states: np.ndarray) -> list[np.ndarray]:
+        """The arcs by how far into its word each one's state lies."""
+        far = states - self.firsts[self.word]
+        return np.split(np.argsort(far, kind="stable"), np.cumsum(np.bincount(far))[:-1])
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """For each state, the summed probability of all ways from its word's start to it."""
+        out = np.zeros((self.finals[-1] + 1, chances.shape[1]))
+        out[self.firsts] = 1.0
+        for arcs in self._steps(self.start):  # arcs of one step that share a word end in different states
+            out[self.end[arcs]] += out[self.start[arcs]] * chances[self.piece[arcs]]
+        return out
+
+    def expected(self, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in words that occur so many ``times``, by one language's ``chances``."""
+        forward, backward = self.forward(chances[:, None])[:, 0], np.zeros(self.finals[-1] + 1)
+        backward[self.finals] = 1.0
+        for arcs in reversed(self._steps(self.end)):
+            backward[self.start[arcs]] += backward[self.end[arcs]] * chances[self.piece[arcs]]
+        share = forward[self.start] * chances[self.piece] * backward[self.end] / forward[self.finals][self.word]
+        return np.bincount(self.piece, share * times[self.word], len(chances))
+
+
+def log_likelihoods(words: list[str], model: LanguageModel, finder: PieceFinder) -> np.ndarray:
+    """Log likelihood of each word in each language, over all segmentations."""
+    cuts = Cuts(words, finder)
+    return np.log(cuts.forward(model.chances)[cuts.finals])
 
 
 def fit(
@@ -121,73 +139,85 @@ def fit(
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 counts[lang].update(words_of(text.as_py()))
             found = [(lang, word, n) for lang, own in counts.items() for word, n in own.items()]
-            yield _batch(found, ["lang", "word", "n"])
+            columns = list(zip(*found, strict=True)) or [()] * 3
+            kinds = [pa.string(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "word", "n"])
 
     words = chosen.mapInArrow(count, "lang string, word string, n long")
     words = cut_lineage(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     languages = tuple(sorted(row["lang"] for row in words.select("lang").distinct().toLocalIterator()))
-    pieces = [p for p in (ranked_vocabulary() if vocabulary is None else vocabulary) if len(p) <= LONGEST_PIECE]
-    model = LanguageModel(languages, {p: (1.0 / len(pieces),) * len(languages) for p in pieces})
+    pieces = tuple(p for p in (ranked_vocabulary() if vocabulary is None else vocabulary) if len(p) <= LONGEST_PIECE)
+    chances = np.full((len(pieces) + 1, len(languages)), 1.0 / len(pieces))
+    chances[-1] = UNKNOWN
+    model = LanguageModel(languages, pieces, chances)
     for _ in range(rounds if languages else 0):
         shared = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            totals: dict[tuple[str, str], float] = defaultdict(float)  # bounded by languages and pieces
-            places = {lang: i for i, lang in enumerate(shared.value.languages)}
+            model, finder = shared.value, PieceFinder(shared.value.pieces)
+            totals = np.zeros(model.chances.shape)
             for batch in batches:
-                for lang, word, n in zip(*(batch[c].to_pylist() for c in ("lang", "word", "n")), strict=True):
-                    for piece, expected in expected_pieces(word, places[lang], shared.value):
-                        totals[lang, piece] += n * expected
-            yield _batch([(*key, total) for key, total in totals.items()], ["lang", "piece", "n"])
-
-        expected = words.repartition(F.xxhash64("word")).mapInArrow(expect, "lang string, piece string, n double")
+                rows = batch.to_pandas()
+                for i, lang in enumerate(model.languages):
+                    own = rows[rows["lang"] == lang]
+                    for at in range(0, len(own), WORDS_AT_ONCE):
+                        part = own[at : at + WORDS_AT_ONCE]
+                        cuts = Cuts(part["word"].tolist(), finder)
+                        totals[:, i] += cuts.expected(model.chances[:, i], part["n"].to_numpy())
+            piece, lang = np.nonzero(totals[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (lang, piece, totals[piece, lang])], ["lang", "piece", "n"])
+
+        expected = words.repartition(F.xxhash64("word")).mapInArrow(expect, "lang long, piece long, n double")
         # One row for each language and piece of the vocabulary, however many texts there are.
+        found = expected.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
         counts = np.full((len(pieces), len(languages)), SMOOTHING)
-        row_of, column_of = {p: i for i, p in enumerate(pieces)}, {lang: i for i, lang in enumerate(languages)}
-        for lang, piece, n in expected.groupBy("lang", "piece").agg(F.sum("n")).collect():
-            counts[row_of[piece], column_of[lang]] += n
-        chances = counts / counts.sum(0)
-        model = LanguageModel(languages, dict(zip(pieces, map(tuple, chances.tolist()), strict=True)))
+        counts[found["piece"], found["lang"]] += found["n"]
+        model = LanguageModel(languages, pieces, np.vstack([counts / counts.sum(0), chances[-1]]))
     return model
 
 
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.string(), pa.string(), pa.float64() if names[1] == "piece" else pa.int64()]
-    columns = list(zip(*rows, strict=True)) or [()] * 3
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-
 class LanguageScorer:
     """Scores texts word by word, remembering up to ``most_words`` words."""
 
     def __init__(self, model: LanguageModel, most_words: int = 1_000_000):
-        self.model = model
+        self.model, self.finder = model, PieceFinder(model.pieces)
         self.known: dict[str, int] = {}
         self.scores = np.zeros((most_words, len(model.languages)), np.float32)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; of equals, the first by name."""
-        total = np.zeros(len(self.model.languages))
-        words = words_of(text)
-        for at in range(0, len(words), 1 << 16):
-            part = words[at : at + (1 << 16)]
-            places = list(map(self.known.get, part))
-            if None in places:
-                self._learn({w for w, known in zip(part, places, strict=True) if known is None}, part)
-                places = list(map(self.known.__getitem__, part))
-            total += self.scores[places].sum(0, dtype=np.float64)
-        if not words or not len(total):
-            return UNDETERMINED, 0.0
-        best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
-
-    def _learn(self, new: set[str], part: list[str]) -> None:
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """Each text's likeliest language and its probability; of equals, the first by name."""
+        totals: list[np.ndarray | None] = []
+        held, size = [], 0
+        for i, text in enumerate(texts):
+            words = words_of(text)
+            totals.append(np.zeros(len(self.model.languages)) if words else None)
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                held.append((i, words[at : at + WORDS_AT_ONCE]))
+                size += len(held[-1][1])
+                if size >= WORDS_AT_ONCE:
+                    self._add(held, totals)
+                    held, size = [], 0
+        self._add(held, totals)
+        for total in totals:
+            if total is None or not len(total):
+                yield UNDETERMINED, 0.0
+            else:
+                best = int(total.argmax())
+                yield self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+    def _add(self, held: list[tuple[int, list[str]]], totals: list[np.ndarray | None]) -> None:
+        """Add the words' scores to their texts' totals. New words are scored together, as numpy wants long arrays."""
+        words = set().union(*(part for _, part in held))
+        new = list(words - self.known.keys())
         if len(self.known) + len(new) > len(self.scores):
             self.known.clear()
-            new = set(part)
-        for word in new:
-            self.scores[len(self.known)] = log_likelihoods(word, self.model)
-            self.known[word] = len(self.known)
+            new = list(words)
+        if new:
+            first = len(self.known)
+            self.scores[first : first + len(new)] = log_likelihoods(new, self.model, self.finder)
+            self.known.update(zip(new, range(first, first + len(new)), strict=True))
+        for i, part in held:
+            totals[i] += self.scores[list(map(self.known.__getitem__, part))].sum(0, dtype=np.float64)
 
 
 _scorers: dict[str, LanguageScorer] = {}
@@ -213,7 +243,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = worker_scorer(name, shared.value)
         for batch in batches:
-            found = [scorer.predict(text.as_py()) for text in batch["text"]]
+            found = list(scorer.predict(text.as_py() for text in batch["text"]))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"],

@@ -185,6 +185,31 @@ def test_quality_keeps_prose_and_drops_junk(spark, docs):
     assert quality.keep_good(docs).columns == docs.columns and quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_words_are_scored_over_all_cuts():
+    pieces, pick = ("▁", "a", "b", "ab", "▁a", "ba", "aba"), random.Random(2)
+    chances = np.vstack([np.random.default_rng(1).random((len(pieces), 2)), [1e-7, 1e-7]])
+    model = language.LanguageModel(("x", "y"), pieces, chances)
+
+    def cuts(text):
+        """Every way to cut the text, as rows of ``chances``."""
+        if not text:
+            yield []
+        fits = [i for i, p in enumerate(pieces) if text.startswith(p)]
+        for i in fits + [len(pieces)] * (text[:1] not in pieces and bool(text)):
+            yield from ([i, *rest] for rest in cuts(text[len(pieces[i]) if i < len(pieces) else 1 :]))
+
+    words = ["".join(pick.choice("abé") for _ in range(pick.randint(1, 7))) for _ in range(50)]
+    ways = [[(chances[way].prod(0), way) for way in cuts("▁" + word)] for word in words]
+    totals = np.array([sum(chance for chance, _ in found) for found in ways])
+    finder = language.PieceFinder(pieces)
+    assert np.allclose(language.log_likelihoods(words, model, finder), np.log(totals))
+    times, wanted = np.arange(50), np.zeros(len(chances))
+    for n, found, total in zip(times, ways, totals, strict=True):
+        for chance, way in found:
+            np.add.at(wanted, way, n * chance[0] / total[0])
+    assert np.allclose(language.Cuts(words, finder).expected(chances[:, 0], times), wanted)
+
+
 def test_language_of_held_out_text(spark):
     syllables = {"aa": ["the", "ing", "tion", "er"], "bb": ["sch", "ung", "keit", "der"]}
     pick = random.Random(4)
