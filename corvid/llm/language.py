@@ -131,7 +131,8 @@ def fit(
     share = F.least(F.lit(1.0), docs_per_language / F.col("n"))
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.join(sizes, "lang").where(lot < share).select("lang", "text")
+    # One row for each language, of which the model has a whole column.
+    chosen = rows.join(F.broadcast(sizes), "lang").where(lot < share).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
