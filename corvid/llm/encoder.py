@@ -22,6 +22,8 @@ WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 PLAIN = re.compile(f" ?[^{SPACES}]+")
 WORD_STARTS = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 PIECE_CHARS = 1 << 19
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "\u0120"
 #: The tokenizer's split pattern always cuts between a Latin letter and a closing run of these.
 MARKS = string.punctuation
 LAST_LATIN = "\u024f"
@@ -51,8 +53,13 @@ class TextEncoder:
     def __init__(self, spec: str, most_words: int = 1_600_000):
         from tokenizers import Tokenizer
 
-        if (json.loads(spec).get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        known = json.loads(spec)
+        if (known.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("the tokenizer must split text at byte level")
+        vocabulary = known["model"]["vocab"]
+        highest = max([*vocabulary.values(), *(token["id"] for token in known.get("added_tokens", []))])
+        self.has_space = np.zeros(highest + 1, bool)
+        self.has_space[[i for token, i in vocabulary.items() if token[0] == BYTE_SPACE]] = True
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
@@ -90,10 +97,20 @@ class TextEncoder:
         self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in parts.items())
 
     def _encode_words(self, words: list[str]) -> None:
-        """Encode plain words in one text, a line each, since a call costs more than a word; others singly.
+        """Encode plain words in one text, since a call costs more than a word; others singly.
 
-        A line break before a word is an id of its own.
+        Words led by a space follow each other directly, as each has one id that begins with a space. Others
+        have a line each; a line break before a word is an id of its own.
         """
+        spaced = [w for w in words if w[0] == " " and len(w) > 1 and PLAIN.fullmatch(w)]
+        if spaced:
+            ids = np.array(self._ids(["".join(spaced)])[0], "<u4")
+            starts = (4 * np.flatnonzero(self.has_space[ids])).tolist()
+            data = ids.tobytes()
+            self.known.update(
+                (word, data[a:b]) for word, a, b in zip(spaced, starts, [*starts[1:], len(data)], strict=True)
+            )
+            words = [w for w in words if w not in self.known]
         lines = [w[1:] if w[0] == "\n" else w for w in words]
         plain = [(w, line) for w, line in zip(words, lines, strict=True) if PLAIN.fullmatch(line)]
         if len(self.newline) == 1 and len(plain) > 1:
