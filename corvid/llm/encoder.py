@@ -12,16 +12,24 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
+import pyarrow as pa
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 #: Unicode's White_Space characters, as the tokenizer's split pattern has them.
 SPACES = "\t\n\v\f\r \x85\xa0  -     　"
-WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-PLAIN = re.compile(f" ?[^{SPACES}]+")
+PLAIN = re.compile(f"[^{SPACES}]+")
+#: White space that may hold more than one cut, and with it the characters up to the next white space.
+MAYBE_LONG = re.compile(r"\s\s(?:\s|\Z)")
+LONG_SPACE = re.compile(f"([{SPACES}]{{3,}}[^{SPACES}]*|[{SPACES}]{{2,}}\\Z)")
 WORD_STARTS = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 PIECE_CHARS = 1 << 19
+GROUP_CHARS = 1 << 22
 #: How byte-level vocabularies write a space.
 BYTE_SPACE = "\u0120"
 #: The tokenizer's split pattern always cuts between a Latin letter and a closing run of these.
@@ -44,6 +52,23 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
+def split_words(piece: str) -> list[str]:
+    """The words of a text, or of a part of one that is cut where a word starts.
+
+    Two white-space characters in a row are always cut apart when text follows them, so texts split at every
+    space and line break. Longer runs aren't cut; each is one word with the characters behind it.
+    """
+    words: list[str] = []
+    for i, part in enumerate(LONG_SPACE.split(piece) if MAYBE_LONG.search(piece) else [piece]):
+        if i % 2:
+            words.append(" " + part)
+        elif part:
+            found = part.replace("\n", " \n").split(" ")
+            found[0] = " " + found[0]
+            words += found
+    return words
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering about ``most_words`` words used last.
 
@@ -51,7 +76,7 @@ class TextEncoder:
     """
 
     def __init__(self, spec: str, most_words: int = 1_600_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         known = json.loads(spec)
         if (known.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
@@ -62,6 +87,12 @@ class TextEncoder:
         self.has_space[[i for token, i in vocabulary.items() if token[0] == BYTE_SPACE]] = True
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        # The same model for words of letters alone, which need no search for further cuts.
+        self.letters = Tokenizer.from_str(spec)
+        self.letters.encode_special_tokens = True
+        at_spaces = pre_tokenizers.Split(" ", "merged_with_next")
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
@@ -69,64 +100,116 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit integers; none for null or empty text."""
-        found: list[bytes] = []
-        for piece in pieces(text or ""):
-            words = WORDS.findall(piece)
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                new = {w for w, known in zip(words, ids, strict=True) if known is None}
-                if 2 * (len(self.known) + len(new)) > self.most_words:
-                    self.older, self.known = self.known, {}
-                    new = set(words)
-                again = new & self.older.keys()
-                self.known.update((w, self.older.pop(w)) for w in again)
-                self._learn(new - again)
-                ids = map(self.known.__getitem__, words)
-            found.append(b"".join(ids))
-        return np.frombuffer(b"".join(found), "<u4")
-
-    def _learn(self, words: set[str]) -> None:
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Each text's ids, in order, found for about ``GROUP_CHARS`` characters at a time."""
+        found: list[np.ndarray] = []
+        group: list[str] = []
+        last: list[bool] = []
+        held = 0
+
+        def encoded() -> Iterator[np.ndarray]:
+            for ids, ends_text in zip(self._encode_pieces(group), last, strict=True):
+                found.append(ids)
+                if ends_text:
+                    yield found[0] if len(found) == 1 else np.concatenate(found)
+                    found.clear()
+            group.clear()
+            last.clear()
+
+        for text in texts:
+            for piece in pieces(text or ""):
+                if held > GROUP_CHARS:
+                    yield from encoded()
+                    held = 0
+                group.append(piece)
+                last.append(False)
+                held += len(piece)
+            last[-1] = True
+        yield from encoded()
+
+    def _encode_pieces(self, group: list[str]) -> list[np.ndarray]:
+        """Look up each distinct word of the pieces once, then lay out the ids by array operations."""
+        words: list[str] = []
+        word_ends = [0]
+        for piece in group:
+            words += split_words(piece)
+            word_ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
+        if new:
+            if 2 * (len(self.known) + len(new)) > self.most_words:
+                self.older, self.known = self.known, {}
+                new = distinct
+            self.known.update((w, self.older.pop(w)) for w in new if w in self.older)
+            self._learn([w for w in new if w not in self.known])
+        known = [self.known[w] for w in distinct]
+        data = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(sizes) - sizes
+        at = coded.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = data[np.repeat(starts[at] - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[word_ends[1:-1]]) if group else []
+
+    def _learn(self, words: list[str]) -> None:
         """Words that end in punctuation are put together from the word without it and the punctuation."""
-        parts = {}
+        parts, needed = {}, {}
         for word in words:
             stem = word.rstrip(MARKS)
             if len(stem) < len(word) and stem[-1:].isalpha() and stem[-1] <= LAST_LATIN:
-                parts[word] = stem, word[len(stem) :]
-        needed = words.difference(parts).union(*parts.values()) if parts else words
+                marks = " " + word[len(stem) :]
+                parts[word] = stem, marks
+                needed[stem] = needed[marks] = None
+            else:
+                needed[word] = None
         self._encode_words([w for w in needed if w not in self.known])
         self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in parts.items())
 
     def _encode_words(self, words: list[str]) -> None:
-        """Encode plain words in one text, since a call costs more than a word; others singly.
-
-        Words led by a space follow each other directly, as each has one id that begins with a space. Others
-        have a line each; a line break before a word is an id of its own.
-        """
-        spaced = [w for w in words if w[0] == " " and len(w) > 1 and PLAIN.fullmatch(w)]
-        if spaced:
-            ids = np.array(self._ids(["".join(spaced)])[0], "<u4")
+        """Encode plain words in one text, since a call costs more than a word; others singly."""
+        letters, spaced, lines, others = [], [], [], []
+        for word in words:
+            if word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN):
+                letters.append(word)
+            elif PLAIN.fullmatch(word):
+                spaced.append(word)
+            elif word[:1] in (" ", "\n") and PLAIN.fullmatch(word, 1) and len(self.newline) == 1:
+                lines.append(word)
+            else:
+                others.append(word)
+        self._encode_spaced(self.letters, letters)
+        self._encode_spaced(self.tokenizer, spaced)
+        self._encode_lines(lines)
+        texts = [w if w[:1] == "\n" else w[1:] if w[:1] == " " else " " + w for w in others]
+        for word, ids in zip(others, self._ids(self.tokenizer, texts), strict=True):
+            self.known[word] = np.array(ids, "<u4").tobytes()
+
+    def _encode_spaced(self, tokenizer: Tokenizer, words: list[str]) -> None:
+        """Words led by a space, all in one text: each has one id that begins with a space."""
+        if words:
+            ids = np.array(self._ids(tokenizer, [" " + " ".join(words)])[0], "<u4")
             starts = (4 * np.flatnonzero(self.has_space[ids])).tolist()
             data = ids.tobytes()
             self.known.update(
-                (word, data[a:b]) for word, a, b in zip(spaced, starts, [*starts[1:], len(data)], strict=True)
+                (word, data[a:b]) for word, a, b in zip(words, starts, [*starts[1:], len(data)], strict=True)
             )
-            words = [w for w in words if w not in self.known]
-        lines = [w[1:] if w[0] == "\n" else w for w in words]
-        plain = [(w, line) for w, line in zip(words, lines, strict=True) if PLAIN.fullmatch(line)]
-        if len(self.newline) == 1 and len(plain) > 1:
-            ids = np.array(self._ids(["\n".join([line for _, line in plain])])[0], "<u4")
+
+    def _encode_lines(self, words: list[str]) -> None:
+        """Words led by a line break or by nothing, each on a line: a line break before a word is an id."""
+        if words:
+            ids = np.array(self._ids(self.tokenizer, ["\n".join([w[1:] for w in words])])[0], "<u4")
             ends = np.append(np.flatnonzero(ids == self.newline[0]), len(ids))
             data, at, newline = ids.tobytes(), 0, np.array(self.newline, "<u4").tobytes()
-            for (word, line), end in zip(plain, (4 * ends).tolist(), strict=True):
-                self.known[word] = data[at:end] if word is line else newline + data[at:end]
+            for word, end in zip(words, (4 * ends).tolist(), strict=True):
+                self.known[word] = newline + data[at:end] if word[0] == "\n" else data[at:end]
                 at = end + 4
-            words = [w for w in words if w not in self.known]
-        if words:
-            for word, ids in zip(words, self._ids(words), strict=True):
-                self.known[word] = np.array(ids, "<u4").tobytes()
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 _encoders: dict[int, TextEncoder] = {}

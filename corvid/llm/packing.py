@@ -113,8 +113,9 @@ def pack(
             sequence_id += 1
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encoder.encode(text.as_py()), np.array([end_id], "<u4"))
+            encoded = encoder.encode_all(text.as_py() for text in batch["text"])
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids = np.append(own, np.array([end_id], "<u4"))
                 whole = len(ids) - len(ids) % window
                 for at in range(0, whole, window):
                     place([(doc_id, at, window, len(ids), ids[at : at + window])])

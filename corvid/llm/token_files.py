@@ -56,8 +56,9 @@ def write(
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids.append(np.append(encoder.encode(text.as_py()).astype(narrow), end))
+            encoded = encoder.encode_all(text.as_py() for text in batch["text"])
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids.append(np.append(own.astype(narrow), end))
                 doc_ids.append(doc_id)
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:

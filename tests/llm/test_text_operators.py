@@ -62,6 +62,13 @@ def test_encoder_equals_tokenizer(tokenizer):
         assert own.encode(text).tolist() == ids_of(tokenizer, text, 0)[:-1], repr(text)
 
 
+def test_encoder_groups_and_cuts_texts(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoder, "GROUP_CHARS", 10)
+    texts = ["one two", None, "", "three\n\n\n  four. ", "Straße, " * 80_000, "one", "\n"]
+    found = list(encoder.TextEncoder(encoder.tokenizer_spec()).encode_all(texts))
+    assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text, 0)[:-1] for text in texts]
+
+
 def test_packing_holds_each_id_once(docs, texts, tokenizer):
     placed = packing.pack(docs.where("doc_id is not null and doc_id != 6"), window=64).toPandas()
     for doc_id, pieces in placed.sort_values("start").groupby("doc_id"):
