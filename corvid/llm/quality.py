@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 GOOD, BAD, ABSTAIN = 1, -1, 0
-#: Rules by name: a trait, up to which value it speaks for good prose, and from which against it.
+#: Rules by name: a trait, up to which value it speaks for good prose, from which against it, and how often
+#: it is expected to speak against good text before any evidence. The first three see the same kind of junk
+#: in different ways: how many symbols there are, how many words they touch, and their part in the text.
 RULES = {
-    "symbols": ("try_divide(n_symbols, n_words)", 0.02, 0.15),
-    "shouting": ("try_divide(n_upper, word_chars)", 0.15, 0.35),
-    "exclaiming": ("try_divide(n_exclaims, n_words)", 0.02, 0.15),
-    "repetition": ("try_divide(n_repeat_words, n_words)", 0.02, 0.15),
-    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.05, 0.3),
-    "digits": ("try_divide(n_digits, word_chars)", 0.05, 0.2),
-    "word_length": ("abs(try_divide(word_chars, n_words) - 6)", 3.0, 6.0),
+    "symbols": ("try_divide(n_symbols, n_words)", 0.02, 0.15, 0.02),
+    "symbol_spread": ("try_divide(n_symbol_runs, n_words)", 0.02, 0.15, 0.02),
+    "strange_characters": ("try_divide(n_strange, word_chars)", 0.02, 0.08, 0.02),
+    "shouting": ("try_divide(n_upper, word_chars)", 0.15, 0.35, 0.02),
+    "exclaiming": ("try_divide(n_exclaims, n_words)", 0.02, 0.15, 0.02),
+    "repetition": ("try_divide(n_repeat_words, n_words)", 0.02, 0.15, 0.02),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.05, 0.3, 0.05),
+    # Tables are full of digits, and some scripts have no spaces between words.
+    "digits": ("try_divide(n_digits, word_chars)", 0.05, 0.2, 0.1),
+    "word_length": ("abs(try_divide(word_chars, n_words) - 6)", 3.0, 6.0, 0.1),
 }
+SYMBOLS = "[#*$%&|<>]+"
 
 
 def _let(value: Column, use) -> Column:
@@ -73,7 +79,8 @@ def traits(docs: DataFrame) -> DataFrame:
     """Counts of every row's text, null counting as empty, beside the whole row as a struct ``row``.
 
     Words are runs of characters other than ASCII white space. ``word_chars``: characters in words;
-    ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines with a word that equal an earlier
+    ``n_symbols``: characters of ``#*$%&|<>``, and ``n_symbol_runs`` their runs; ``n_strange``: symbols of any
+    kind and punctuation that prose hardly uses; ``n_dup_lines``: lines with a word that equal an earlier
     line; ``n_repeat_words``: words in five-word windows that occur again in the text (windows are
     told apart by 64-bit hashes).
     """
@@ -86,13 +93,15 @@ def traits(docs: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.char_length(F.array_join("words", "")),
-        "n_symbols": _count(F.col("text"), "[#*$%&|<>]+"),
+        "n_symbols": _count(F.col("text"), SYMBOLS),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _let(F.col("words"), _repeated_words),
         "n_lines": F.size("lines"),
         "n_upper": _count(F.col("text"), r"\p{Lu}+"),
         "n_digits": _count(F.col("text"), "[0-9]+"),
         "n_exclaims": _count(F.col("text"), "!+"),
+        "n_symbol_runs": F.char_length(F.regexp_replace("text", SYMBOLS, "#")) - F.char_length(F.regexp_replace("text", SYMBOLS, "")),
+        "n_strange": _count(F.col("text"), r"[\p{S}\p{Pc}#%&*@/\\]+"),
     }
     return split.select("row", *[value.cast("long").alias(name) for name, value in counts.items()])
 
@@ -101,7 +110,7 @@ def votes() -> list[Column]:
     """Each rule's vote on a row of ``traits``. A trait that a text doesn't have abstains."""
     return [
         F.when(F.expr(trait) <= good, GOOD).when(F.expr(trait) >= bad, BAD).otherwise(ABSTAIN).alias(name)
-        for name, (trait, good, bad) in RULES.items()
+        for name, (trait, good, bad, _) in RULES.items()
     ]
 
 
@@ -126,23 +135,17 @@ class VoteModel:
         return 1 / (1 + math.exp(-odds))
 
 
-#: Text has many ways to be bad, each seen by one or two rules only. What holds the classes in place is
-#: that the rules' limits are set where good text hardly ever comes: no estimate of how often a
-#: rule speaks against good text may exceed this share.
-MOST_FALSE_ALARMS = 0.002
 #: What rules are taken to be before any evidence. This counts like ``PRIOR_SHARE`` of the corpus.
-START = VoteModel(0.85, (MOST_FALSE_ALARMS,) * len(RULES), (0.3,) * len(RULES))
+START = VoteModel(0.85, tuple(alarms for *_, alarms in RULES.values()), (0.3,) * len(RULES))
 PRIOR_SHARE = 0.02
 
 
-def fit(counted: DataFrame, rounds: int = 30) -> VoteModel:
-    """Estimate the rules' accuracies from their votes on all rows of ``traits``.
+def learn(patterns: dict[tuple[int, ...], int], rounds: int = 30) -> VoteModel:
+    """Estimate the rules' accuracies from how many rows have each pattern of votes.
 
-    Only the number of rows for each pattern of votes reaches the driver: at most 3 to the power
-    of the number of rules, whatever the corpus. An empty table gives the starting model.
+    What holds the classes apart is that several rules agree on junk. A rule that often speaks against text
+    which the others find good turns out to be unreliable, and then counts for little.
     """
-    names = list(RULES)
-    patterns = {tuple(row[n] for n in names): row["count"] for row in counted.select(*votes()).groupBy(*names).count().collect()}
     total, model = sum(patterns.values()), START
     for _ in range(rounds if total else 0):
         good = {pattern: n * model.probability(pattern) for pattern, n in patterns.items()}
@@ -154,15 +157,26 @@ def fit(counted: DataFrame, rounds: int = 30) -> VoteModel:
             opposed = sum(n for pattern, n in rows.items() if pattern[rule] == BAD)
             return (opposed + extra * start) / (voted + extra)
 
-        rules = range(len(names))
+        rules = range(len(RULES))
         model = VoteModel(
             (sum(good.values()) + extra * START.prior) / (total + extra),
-            tuple(min(MOST_FALSE_ALARMS, against(good, i, START.against_good[i])) for i in rules),
+            tuple(against(good, i, START.against_good[i]) for i in rules),
             tuple(against(bad, i, START.against_bad[i]) for i in rules),
         )
     return model
 
 
+def fit(counted: DataFrame) -> VoteModel:
+    """Estimate the rules' accuracies from their votes on all rows of ``traits``.
+
+    Only the number of rows for each pattern of votes reaches the driver: at most 3 to the power
+    of the number of rules, whatever the corpus. An empty table gives the starting model.
+    """
+    names = list(RULES)
+    counts = counted.select(*votes()).groupBy(*names).count().collect()
+    return learn({tuple(row[n] for n in names): row["count"] for row in counts})
+
+
 def judge(counted: DataFrame, model: VoteModel, least_probability: float = 0.5) -> DataFrame:
     """Add ``base_failed``, ``quality`` (probability of good text) and ``kept`` to rows of ``traits``.
 

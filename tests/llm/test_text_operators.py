@@ -192,6 +192,18 @@ def test_quality_keeps_prose_and_drops_junk(spark, docs):
     assert quality.keep_good(docs).columns == docs.columns and quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_tables_and_texts_without_spaces_are_kept(spark):
+    """One rule that speaks against much good text doesn't decide; junk that several rules see still goes."""
+    pick = random.Random(5)
+    tables = ["\n".join(f"{w} {pick.randint(100, 99999)} {pick.randint(100, 99999)}" for w in prose(i, 20).split()) for i in range(40)]
+    # Random characters made up for the test, not real sentences.
+    unspaced = [" ".join("".join(chr(pick.randint(0x4E00, 0x9000)) for _ in range(30)) + "。" for _ in range(12)) for _ in range(40)]
+    junk = [" ".join(w + "***" for w in prose(i).split()) for i in range(9)] + [prose(i).replace(" ", " | ") for i in range(9)]
+    good = [prose(i) for i in range(50)] + tables + unspaced
+    df = spark.createDataFrame(list(enumerate(good + junk)), "doc_id long, text string")
+    assert {r.doc_id for r in quality.keep_good(df).collect()} == set(range(len(good)))
+
+
 def test_words_are_scored_over_all_cuts():
     pieces, pick = ("▁", "a", "b", "ab", "▁a", "ba", "aba"), random.Random(2)
     chances = np.vstack([np.random.default_rng(1).random((len(pieces), 2)), [1e-7, 1e-7]])
