@@ -1,6 +1,6 @@
 """Finding personal data, and the words around it that would give it away.
 
-Addresses, cards and phone numbers follow patterns. Once they are masked, rare words beside them
+Addresses, cards and phone numbers follow patterns. Once they are masked, rare words in the same text
 may still tell whose they were. How strongly a word reveals a value is estimated from the whole
 corpus: the pointwise mutual information of the two, against the information in the value itself.
 At the full amount the word never stands in a text without the value, and knowing one is knowing the
@@ -26,11 +26,11 @@ PATTERNS = {
     "card": (r"[0-9](?:[\x20-]?+[0-9])++", None),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
-#: A word on its own: letters between white space, brackets, quotes and closing punctuation.
-TERM = r"(?<=[\s(\[\"'])\p{L}{3,}(?=[,.;:!?)\]\"']{0,3}\s)"
-#: Characters to either side of a value in which words are looked at.
-REACH = 60
-#: Texts that must have a word beside a value before anything is concluded.
+#: Words, or whole addresses, so that parts of an address don't count as words.
+TERM = PATTERNS["email"][0] + r"|\p{L}{3,}+"
+#: Matches whose places are summed up together. Arrays grow by copying, so long ones are built from parts.
+BLOCK = 256
+#: Texts that must have both a word and a value before anything is concluded.
 LEAST_TEXTS = 3
 REMOVE_AT, GENERALISE_AT = 0.995, 0.9
 
@@ -59,8 +59,27 @@ def _spans(text: Column, pattern: str) -> Column:
         before = F.slice(F.split(text, pattern, -1), 1, F.size(values))
         return F.arrays_zip(before.alias("before"), values.alias("value"))
 
+    def joined(blocks: Column) -> Column:
+        none = F.expr("cast(array() as array<array<struct<start: int, end: int, value: string>>>)")
+
+        def step(done: Column, block: Column) -> Column:
+            def moved(x: Column) -> Column:
+                return F.struct(
+                    (x["start"] + done["at"]).alias("start"), (x["end"] + done["at"]).alias("end"), x["value"].alias("value")
+                )
+
+            end = done["at"] + F.element_at(block, -1)["end"]
+            return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.transform(block, moved))).alias("found"))
+
+        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.aggregate(blocks, start, step, lambda done: F.flatten(done["found"]))
+
+    def in_blocks(found: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(found), F.lit(BLOCK))
+        return _let(F.transform(firsts, lambda first: placed(F.slice(found, first, BLOCK))), joined)
+
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return _let(values, lambda found: F.when(F.size(found) > 0, placed(parts(found))))
+    return _let(values, lambda found: F.when(F.size(found) > 0, _let(parts(found), in_blocks)))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -100,63 +119,63 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     all kept. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    path = f"{run_dir(spark, 'personal-data')}/values"
+    path = run_dir(spark, "personal-data")
     texts = docs.select("doc_id", _text().alias("text"))
-
-    def around(text: Column, x: Column) -> Column:
-        """What stands before and after a value, with the offset of each; one character more shows where words end."""
-        low = F.greatest(x["start"] - REACH, F.lit(0))
-        before = F.concat(F.when(low == 0, " ").otherwise(""), F.substring(text, low + 1, x["start"] - low + 1))
-        after = F.concat(
-            F.substring(text, x["end"], F.lit(REACH)), F.when(F.char_length(text) < x["end"] + REACH, " ").otherwise("")
-        )
-        return F.array(
-            F.struct(before.alias("text"), (low - (low == 0).cast("int")).alias("at")),
-            F.struct(after.alias("text"), (x["end"] - 1).alias("at")),
-        )
-
     by_kind = [_finds(F.col("text"), kind) for kind in PATTERNS]
     found = texts.select("doc_id", "text", F.array_sort(F.concat(*by_kind)).alias("found"))
-    with_context = F.transform("found", lambda x: x.withField("around", around(F.col("text"), x)))
-    found.select("doc_id", F.xxhash64("text").alias("digest"), with_context.alias("found")).write.parquet(path)
-    values = spark.read.parquet(path)
-
-    each = values.dropDuplicates(["doc_id", "digest"]).select("doc_id", "digest", F.explode("found").alias("x"))
-    beside = each.select("doc_id", "digest", F.col("x.value").alias("value"), F.explode("x.around").alias("near"))
-    terms = beside.select(
-        "doc_id", "digest", "value", F.col("near.at").alias("at"), F.explode(_spans(F.col("near.text"), TERM)).alias("t")
-    ).select(
-        "doc_id", "digest", "value", F.lower("t.value").alias("term"),
-        (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end"),
-    )
-    revealing = _revealing(texts, each, terms)
-    hidden = (
-        terms.join(revealing, ["value", "term"])
-        .groupBy("doc_id", "digest", "start", "end")
-        .agg(F.min("kind").alias("kind"))
-        .groupBy("doc_id", "digest")
-        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("hidden"))
-    )
+    # Only texts with a value are needed again.
+    held = F.when(F.size("found") > 0, F.col("text")).alias("text")
+    found.select("doc_id", F.xxhash64("text").alias("digest"), "found", held).write.parquet(f"{path}/values")
+    values = spark.read.parquet(f"{path}/values")
+
+    hidden = _revealing_words(texts, values, f"{path}/words")
     plain = F.transform("found", lambda x: F.struct(x["start"], x["kind"], x["end"]))
-    a, b = values.select("doc_id", "digest", plain.alias("plain")).alias("a"), hidden.alias("b")
-    same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.digest") == F.col("b.digest"))
     spans = F.when(F.col("hidden").isNull(), F.col("plain")).otherwise(F.array_sort(F.concat("plain", "hidden")))
-    return a.join(b, same, "left").select("a.doc_id", "a.digest", spans.alias("spans"))
+    return values.select("doc_id", "digest", plain.alias("plain")).join(hidden, "digest", "left").select(
+        "doc_id", "digest", spans.alias("spans")
+    )
 
 
-def _revealing(texts: DataFrame, each: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pairs of a value and a term that gives it away, with the kind of span that hides the term."""
-    pairs = terms.select("doc_id", "digest", "value", "term").distinct().groupBy("value", "term").count()
-    pairs = pairs.where(F.col("count") >= LEAST_TEXTS)
-    value_texts = each.select("doc_id", "digest", "x.value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+def _revealing_words(texts: DataFrame, values: DataFrame, path: str) -> DataFrame:
+    """``digest`` and ``hidden``: all places, in texts with a value, of words that give the value away.
+
+    A word's share of the information in a value can't reach ``GENERALISE_AT`` if the word is in more than
+    ``total ** (1 - GENERALISE_AT) * n_value ** GENERALISE_AT`` texts, so more frequent words are dropped first.
+    """
+    spark = texts.sparkSession
+    total = texts.count()
+
+    def most_texts(n_value: str) -> Column:
+        return F.lit(float(total)) ** (1 - GENERALISE_AT) * F.col(n_value) ** GENERALISE_AT * (1 + 1e-9)
+
+    # Copies have the same words and values, so each text is looked at once and counts as often as it occurs.
+    once = values.where(F.size("found") > 0).select("doc_id", "digest", F.array_distinct("found.value").alias("held"))
+    once = once.dropDuplicates(["doc_id", "digest"]).groupBy("digest").agg(F.count("*").alias("copies"), F.first("held").alias("held"))
+    each = once.select("digest", "copies", F.explode("held").alias("value"))
+    value_texts = each.groupBy("value").agg(F.sum("copies").alias("n_value")).where(F.col("n_value") >= LEAST_TEXTS)
+    each = each.join(value_texts, "value")
+
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     term_texts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(texts.count()).cast("double")
-    shared = F.log2(F.col("count") * total / (F.col("n_term") * F.col("n_value")))
-    share = F.try_divide(shared, F.log2(total / F.col("n_value")))
+    holders = each.groupBy("digest").agg(F.max("n_value").alias("most"))
+    holding = values.where("text is not null").select("digest", "text").join(holders, "digest").dropDuplicates(["digest"])
+    placed = holding.select("digest", "most", F.explode(_spans(F.col("text"), TERM)).alias("t")).where(~F.col("t.value").contains("@"))
+    placed = placed.select("digest", "most", F.lower("t.value").alias("term"), "t.start", "t.end")
+    rare = placed.join(term_texts.where(F.col("n_term") >= LEAST_TEXTS), "term").where(F.col("n_term") <= most_texts("most"))
+    rare.select("digest", "term", "n_term", "start", "end").write.parquet(path)
+    rare = spark.read.parquet(path)
+
+    pairs = rare.select("digest", "term", "n_term").distinct().join(each, "digest").where(F.col("n_term") <= most_texts("n_value"))
+    together = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.sum("copies").alias("n"))
+    shared = F.log2(F.col("n") * F.lit(float(total)) / (F.col("n_term") * F.col("n_value")))
+    share = F.try_divide(shared, F.log2(F.lit(float(total)) / F.col("n_value")))
     kind = F.when(share >= REMOVE_AT, KINDS.index("removed")).when(share >= GENERALISE_AT, KINDS.index("general"))
+    revealing = together.where(F.col("n") >= LEAST_TEXTS).select("value", "term", kind.alias("kind")).dropna()
+    chosen = pairs.join(revealing, ["value", "term"]).groupBy("digest", "term").agg(F.min("kind").alias("kind"))
     return (
-        pairs.join(value_texts, "value").join(term_texts, "term").select("value", "term", kind.alias("kind")).dropna()
+        rare.join(chosen, ["digest", "term"])
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("hidden"))
     )
 
 

@@ -184,6 +184,17 @@ def test_revealing_words_are_hidden_and_clean_text_stays(spark):
     assert all(masked[i].text == rows[i] for i in range(5, 45))
 
 
+def test_revealing_words_are_hidden_in_the_whole_text(spark):
+    """Names and addresses are made up for the test."""
+    letters = [f"Dear Zorblat, {prose(i, 80)} Write to zor@mail.example now. {prose(50 + i, 300)} Zorblat's end" for i in range(5)]
+    rows = letters + [prose(i) for i in range(100, 160)]
+    df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(rows)], "doc_id long, text string, n_chars long")
+    masked = {r.doc_id: r.text for r in privacy.mask(df).collect()}
+    assert not any("Zorblat" in masked[i] for i in range(5))
+    assert all("<EMAIL>" in masked[i] and "river" in masked[i] for i in range(5))
+    assert all(masked[i] == rows[i] for i in range(5, 65))
+
+
 def test_quality_keeps_prose_and_drops_junk(spark, docs):
     junk = [" ".join(w + "***" for w in prose(i).split()) for i in range(5)] + [prose(9).upper().replace(" ", "!! ")] * 2
     rows = [(i, t) for i, t in enumerate(junk + [prose(i) for i in range(60)] + ["one two three", None])]
