@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,16 +23,48 @@ from pyspark.sql import functions as F
 #: Items that one pass over the documents looks for; more take further passes.
 ITEMS_PER_PASS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: Turns A-Z into lower case and ASCII punctuation into spaces; other letters stay as they are.
+#: Turns A-Z into lower case and ASCII punctuation into spaces.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
+#: Starts of the names of letters in scripts that put no spaces between words.
+UNSPACED = (
+    "CJK ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "IDEOGRAPHIC ITERATION", "THAI ", "LAO ",
+    "KHMER ", "MYANMAR ", "TIBETAN ", "YI SYLLABLE", "TAI ", "NEW TAI LUE ", "JAVANESE ", "BALINESE ",
+)
+
+
+class Folding(dict):
+    """For ``str.translate``: what each character from 128 on becomes, worked out when it is first met.
+
+    Letters, marks and digits stay, in scripts without spaces each as a word of its own. All else becomes a space.
+    """
+
+    def __missing__(self, code: int) -> int | str:
+        character = chr(code)
+        if code < 128:
+            kept = code
+        elif unicodedata.category(character)[0] not in "LMN":
+            kept = " "
+        else:
+            kept = f" {character} " if unicodedata.name(character, "").startswith(UNSPACED) else code
+        self[code] = kept
+        return kept
+
+
+FOLDING = Folding()
 MIX = 0x9E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """The text's words: runs of letters and digits, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(FOLD).split()
+    """The text's words: runs of letters, marks and digits, with A-Z in lower case.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = text.translate(FOLDING)
+    return text.encode("utf-8", "surrogatepass").translate(FOLD).split()
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:

@@ -262,6 +262,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 2)}
 
 
+def test_benchmark_items_are_found_in_scripts_without_spaces(spark):
+    """Random characters made up for the test, not real sentences."""
+    pick = random.Random(6)
+
+    def line(first: int, last: int, n: int) -> str:
+        return "".join(chr(pick.randint(first, last)) for _ in range(n))
+
+    scripts = [(0x4E00, 0x9000), (0x3042, 0x3093), (0x0E01, 0x0E2E)]
+    items = [(i, line(*script, 40)) for i, script in enumerate(scripts)] + [(3, prose(7, 30))]
+    rows = [(i, line(*script, 200) + items[i][1] + line(*script, 200)) for i, script in enumerate(scripts)]
+    rows += [(3, "「" + items[3][1].replace(" ", "，") + "」"), (4, line(*scripts[0], 400))]
+    found = contamination.find_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id, r.score) for r in found.collect()} == {(i, i, 1.0) for i in range(4)}
+
+
 def test_licence_families(spark):
     assert all(re.search(licences.CUES, t) or "SPDX-License" in t for ts in licences.NOTICES.values() for t in ts)
     rows = [(1, prose(1) + "\nReleased under the MIT License.\n" + prose(2)), (2, "Your fishing licence has expired."), (3, prose(3))]
