@@ -40,6 +40,7 @@ NOTICES = {
     ),
     "lgpl": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ),
     "bsd": (
@@ -85,7 +86,10 @@ OTHERS = (
     "Redistribution of land was the aim of the reform.",
 )
 #: Every notice has one of these, in any case; paragraphs without them aren't looked at further.
-CUES = r"(?i)licen[cs]e|copyright|copyleft|redistribut|permission|public domain|rights reserved"
+CUES = r"(?i)licen[cs]e|copyright|copyleft|redistribut|permission|public\W+domain|rights\W+reserved"
+#: A line that ends a sentence, and one that goes on with the sentence before it all the same.
+ENDS = r"[.!?:;][^\p{L}\p{N}]*$"
+GOES_ON = r"^[^\p{L}\p{N}]*(?:\p{Ll}|[0-9]+\.[0-9])"
 #: Copies of each text in the training set, with words left out.
 COPIES = 40
 FEATURES = 1 << 14
@@ -137,17 +141,58 @@ def _families(scored: DataFrame, families: tuple[str, ...]) -> DataFrame:
     )
 
 
-def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Paragraphs that speak of a licence: ``doc_id``, ``paragraph`` (its number from 0), ``family``, ``chance``, ``share``.
+def _paragraphs(text: Column) -> Column:
+    """The text's lines, those that a sentence is wrapped over together, each paragraph with its first line's number."""
+
+    def starts(lines: Column) -> Column:
+        def first(line: Column, i: Column) -> Column:
+            before = F.get(lines, i - 1)
+            blank = ~line.rlike(r"[\p{L}\p{N}]") | ~before.rlike(r"[\p{L}\p{N}]")
+            return F.when((i == 0) | blank | (before.rlike(ENDS) & ~line.rlike(GOES_ON)), i)
+
+        return F.array_compact(F.transform(lines, first))
+
+    def cut(lines: Column, at: Column) -> Column:
+        def paragraph(first: Column, k: Column) -> Column:
+            end = F.coalesce(F.get(at, k + 1), F.size(lines))
+            return F.struct(first.alias("first"), F.slice(lines, first + 1, end - first).alias("lines"))
+
+        return F.transform(at, paragraph)
+
+    def both(lines: Column) -> Column:
+        return F.transform(F.array(starts(lines)), lambda at: cut(lines, at))[0]
+
+    return F.transform(F.array(F.split(text, "\n")), both)[0]
 
-    Paragraphs are separated by line breaks. ``chance`` is the likeliest family's probability, ``share`` the
-    largest part of one of its notices' words and word pairs that the paragraph has; if either is too low, the
-    family is ``unknown``. Null or empty texts have no paragraphs. Repeated rows, and rows without an id, are
-    all reported. Columns besides ``doc_id`` and ``text`` are ignored.
+
+def _candidates(paragraph: Column) -> Column:
+    """The whole paragraph, and if it has several lines, also each line that speaks of a licence by itself."""
+
+    def part(whole: bool, number: Column, text: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), number.alias("paragraph"), text.alias("text"))
+
+    numbered = F.transform(paragraph["lines"], lambda line, i: part(False, paragraph["first"] + i, line))
+    lines = F.filter(numbered, lambda x: x["text"].rlike(CUES))
+    number = F.coalesce(F.get(lines, F.lit(0))["paragraph"], paragraph["first"])
+    whole = F.array(part(True, number, F.array_join(paragraph["lines"], "\n")))
+    return F.when(F.size(paragraph["lines"]) > 1, F.concat(whole, lines)).otherwise(whole)
+
+
+def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
+    """Paragraphs that speak of a licence: ``doc_id``, ``paragraph``, ``family``, ``chance``, ``share``.
+
+    Paragraphs are separated by line breaks, but lines that a sentence is wrapped over are one paragraph, unless
+    they name licences one by one. ``paragraph`` is the number, from 0, of its first line that speaks of a licence.
+    ``chance`` is the likeliest family's probability, ``share`` the largest part of one of its notices' words
+    and word pairs that the paragraph has; if either is too low, the family is ``unknown``. Null or empty
+    texts have no paragraphs. Repeated rows, and rows without an id, are all reported. Columns besides
+    ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
     likely = docs.select("doc_id", "text").where(F.col("text").rlike(CUES))
-    each = likely.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.col("text").rlike(CUES))
+    each = likely.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(_paragraphs(F.col("text"))).alias("p"))
+    each = each.where(F.array_join("p.lines", "\n").rlike(CUES))
+    each = each.select("doc_id", "row", "p.first", F.explode(_candidates(F.col("p"))).alias("x")).select("doc_id", "row", "first", "x.*")
     scored = _families(model.pipeline.transform(each.withColumn("grams", _grams(F.col("text")))), model.families)
     notices = [(family, text) for family, texts in NOTICES.items() for text in texts]
     known = spark.createDataFrame(notices, "family string, text string").select("family", _grams(F.col("text")).alias("notice"))
@@ -157,4 +202,14 @@ def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     # The notices are a constant of this module, so they fit every executor.
     found = scored.join(F.broadcast(known), "family").withColumn("share", F.array_max(shares))
     sure = (F.col("chance") >= model.least_probability) & (F.col("share") >= LEAST_SHARE)
-    return found.select("doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "chance", "share")
+    family = F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family")
+    judged = found.select("doc_id", "row", "first", "whole", F.struct("paragraph", family, "chance", "share").alias("x"))
+    judged = judged.groupBy("row", "first").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.max(F.when(F.col("whole"), F.col("x"))).alias("whole"),
+        F.collect_list(F.when(~F.col("whole"), F.col("x"))).alias("lines"),
+    )
+    named = F.filter("lines", lambda x: x["family"] != UNKNOWN)
+    one = (F.size(named) == 1) & (F.get(named, F.lit(0))["family"] == F.col("whole.family"))
+    chosen = F.when(F.size(named) == 0, F.array("whole")).when(one, named).otherwise(F.col("lines"))
+    return judged.select("doc_id", F.explode(chosen).alias("x")).select("doc_id", "x.*")

@@ -286,6 +286,31 @@ def test_licence_families(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found.collect()} == {(1, 1, "mit"), (2, 0, "unknown")}
 
 
+def test_wrapped_licence_headers(spark):
+    gnu = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2}General Public License as published by
+the Free Software Foundation, either version {3} of the License, or
+(at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    lgpl = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+    listed = "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: MPL-2.0"
+    commented = "\n".join(" * " + line for line in gnu.format("program", ":", "", 3).split("\n"))
+    rows = [gnu.format("program", ":", "", 3), f"{prose(1)}\n{lgpl}\n\n{prose(2)}", mit, apache, listed, f"/*\n{commented}\n */"]
+    found = licences.find_notices(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), licences.fit(spark))
+    wanted = [(0, 0, "gpl"), (1, 1, "lgpl"), (2, 0, "mit"), (3, 0, "apache"), (4, 0, "mit"), (4, 1, "mpl"), (5, 1, "gpl")]
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == wanted
+
+
 def test_pipeline_stages_take_odd_rows(spark, docs):
     folder = run_dir(spark, "pipeline-test")
     spark.createDataFrame([(1, "nothing like it")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
