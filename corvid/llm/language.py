@@ -122,17 +122,19 @@ def fit(
 ) -> LanguageModel:
     """Fit piece probabilities to the texts of each ``lang`` by expectation-maximisation.
 
-    The fit takes a sample of about ``docs_per_language`` documents of each language, chosen by a hash
-    of the text, or all where there are fewer. Rows without text or language are left out; a language
+    The fit takes a sample of about ``docs_per_language`` different texts of each language, chosen by a hash
+    of the text, or all where there are fewer. Copies count once. Rows without text or language are left out; a language
     whose texts have no letters isn't learned.
     """
     spark = labelled.sparkSession
     rows = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     share = F.least(F.lit(1.0), docs_per_language / F.col("n"))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    sizes = rows.groupBy("lang").agg(F.count_distinct("digest").alias("n"))
+    lot = F.pmod("digest", F.lit(1 << 30)) / float(1 << 30)
     # One row for each language, of which the model has a whole column.
-    chosen = rows.join(F.broadcast(sizes), "lang").where(lot < share).select("lang", "text")
+    chosen = rows.join(F.broadcast(sizes), "lang").where(lot < share)
+    chosen = chosen.dropDuplicates(["lang", "digest"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -251,6 +251,17 @@ def test_language_of_held_out_text(spark):
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_copies_do_not_change_the_language_sample(spark):
+    once = [(prose(i, 20), "aa") for i in range(5)] + [(prose(i, 20).upper(), "bb") for i in range(9, 14)]
+    pieces = ["▁", *"abcdefghijklmnopqrstuvwxyz", "er", "ing"]
+    plain, copied = (
+        language.fit(spark.createDataFrame(rows, "text string, lang string"), pieces, docs_per_language=20, rounds=1)
+        for rows in (once, once * 3 + once[:1] * 200 + once[5:6] * 200)
+    )
+    assert plain.languages == copied.languages == ("aa", "bb")
+    assert np.allclose(plain.chances, copied.chances)
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, prose(100 + i, 40)) for i in range(5)] + [(9, None), (10, "...")]
     edited = items[2][1].split()
