@@ -229,7 +229,7 @@ def mutual_links(links: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the graph queries. Lines are tokenised at runs of
 # spaces and tabs; a line counts only when every token is an unsigned bigint.
-_HERO_LINES = """
+HERO_LINES_SQL = """
 parsed AS (
   SELECT line_id, line,
          string_split_regex(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS toks
@@ -244,38 +244,38 @@ degree AS (SELECT ids[1] AS hero_id, CAST(sum(len(ids) - 1) AS BIGINT) AS connec
            FROM valid GROUP BY ids[1])
 """
 
-INGEST_HERO_GRAPH_SQL = f"WITH {_HERO_LINES} SELECT src, dst FROM edges"
+INGEST_HERO_GRAPH_SQL = f"WITH {HERO_LINES_SQL} SELECT src, dst FROM edges"
 
 HERO_ADJACENCY_SQL = f"""
-WITH {_HERO_LINES}
+WITH {HERO_LINES_SQL}
 SELECT ids[1] AS hero_id, list_sort(flatten(list(ids[2:]))) AS neighbors, count(*) AS n_lines
 FROM valid GROUP BY ids[1]
 """
 
-HERO_DEGREE_SQL = f"WITH {_HERO_LINES} SELECT hero_id, connections FROM degree"
+HERO_DEGREE_SQL = f"WITH {HERO_LINES_SQL} SELECT hero_id, connections FROM degree"
 
-HERO_TOKEN_COUNT_SQL = f"WITH {_HERO_LINES} SELECT hero_id, tokens AS connections FROM degree"
+HERO_TOKEN_COUNT_SQL = f"WITH {HERO_LINES_SQL} SELECT hero_id, tokens AS connections FROM degree"
 
 HERO_DEGREE_DISTRIBUTION_SQL = f"""
-WITH {_HERO_LINES} SELECT connections, count(*) AS n_heroes FROM degree GROUP BY connections
+WITH {HERO_LINES_SQL} SELECT connections, count(*) AS n_heroes FROM degree GROUP BY connections
 """
 
 MOST_CONNECTED_HERO_SQL = f"""
-WITH {_HERO_LINES}
+WITH {HERO_LINES_SQL}
 SELECT d.hero_id, n.name, d.connections
 FROM (SELECT * FROM degree ORDER BY connections DESC, hero_id DESC LIMIT 1) d
 LEFT JOIN hero_names n USING (hero_id)
 """
 
 MOST_CONNECTED_HERO_BY_TOKENS_SQL = f"""
-WITH {_HERO_LINES}
+WITH {HERO_LINES_SQL}
 SELECT d.hero_id, n.name, d.tokens AS connections
 FROM (SELECT * FROM degree ORDER BY tokens DESC, hero_id DESC LIMIT 1) d
 JOIN hero_names n USING (hero_id)
 """
 
 LEAST_CONNECTED_HEROES_SQL = f"""
-WITH {_HERO_LINES}
+WITH {HERO_LINES_SQL}
 SELECT d.hero_id, n.name, d.tokens AS connections
 FROM degree d JOIN hero_names n USING (hero_id)
 WHERE d.tokens = (SELECT min(tokens) FROM degree)
@@ -296,15 +296,15 @@ walk(node, d) AS (
 dist AS (SELECT node AS hero_id, CAST(min(d) AS INTEGER) AS distance FROM walk GROUP BY node)
 """
 
-BFS_DISTANCES_SQL = f"WITH RECURSIVE {_HERO_LINES}, {_WALK} SELECT hero_id, distance FROM dist"
+BFS_DISTANCES_SQL = f"WITH RECURSIVE {HERO_LINES_SQL}, {_WALK} SELECT hero_id, distance FROM dist"
 
 HERO_REACHABILITY_COUNTS_SQL = f"""
-WITH RECURSIVE {_HERO_LINES}, {_WALK}
+WITH RECURSIVE {HERO_LINES_SQL}, {_WALK}
 SELECT distance, count(*) AS n_heroes FROM dist GROUP BY distance
 """
 
 DEGREES_OF_SEPARATION_SQL = f"""
-WITH RECURSIVE {_HERO_LINES}, {_WALK},
+WITH RECURSIVE {HERO_LINES_SQL}, {_WALK},
 hits AS (SELECT d.distance + 1 AS degrees, count(*) AS directions
          FROM dist d JOIN edges e ON e.src = d.hero_id
          WHERE e.dst = 1000 AND d.distance < 10 GROUP BY d.distance)
@@ -312,7 +312,7 @@ SELECT CAST(degrees AS INTEGER) AS degrees, directions FROM hits ORDER BY degree
 """
 
 HERO_MUTUAL_LINKS_SQL = f"""
-WITH {_HERO_LINES}, counted AS (SELECT src, dst, count(*) AS n FROM edges GROUP BY src, dst)
+WITH {HERO_LINES_SQL}, counted AS (SELECT src, dst, count(*) AS n FROM edges GROUP BY src, dst)
 SELECT a.src AS hero_a, a.dst AS hero_b, a.n AS a_lists_b, b.n AS b_lists_a
 FROM counted a JOIN counted b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvid.session import cut_lineage
+
 
 def training_rows(ratings: DataFrame) -> DataFrame:
     """Ratings with a value, ids as 32-bit ints as ALS requires, repeats kept."""
@@ -77,3 +79,38 @@ def training_rmse(model, ratings: DataFrame) -> float:
     """Root-mean-square error of the model on its own training rows."""
     scored = model.transform(training_rows(ratings))
     return scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+
+
+def hold_out_latest(ratings: DataFrame) -> DataFrame:
+    """Rated rows with ``held_out``: true for each user's rows at the latest time among them.
+
+    The latest times come from an aggregate, so a very active user's rows never gather in one task.
+    """
+    rows = ratings.filter(F.col("rating").isNotNull()).select("user_id", "item_id", "rating", "rated_at")
+    latest = rows.groupBy("user_id").agg(F.max("rated_at").alias("latest"))
+    return rows.join(latest, "user_id").select("user_id", "item_id", "rating", (F.col("rated_at") == F.col("latest")).alias("held_out"))
+
+
+def tune(ratings: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 0.3)) -> DataFrame:
+    """The factor model's error on each user's latest ratings, for each regularization strength.
+
+    Held-out rows are scored only if their user and item occur in the training rows. ``baseline_rmse`` is the
+    error of guessing the mean training rating for them. ``best`` marks the smallest error, on a tie the smaller
+    strength; without scored rows the errors are null and none is best.
+    """
+    rows = cut_lineage(hold_out_latest(ratings))
+    train, test = rows.filter("not held_out"), rows.filter("held_out")
+    training = F.when(~F.col("held_out"), F.col("rating"))
+    n, n_train, mean = rows.agg(F.count("*"), F.count(training), F.avg(training)).first()
+    errors = {}
+    for reg_param in sorted(set(reg_params)):
+        errors[reg_param] = (0, None, None)
+        if n_train:
+            scored = fit_als(train, reg_param=reg_param).transform(training_rows(test))
+            off = [F.sqrt(F.avg((F.col("rating") - guess) ** 2)) for guess in (F.col("prediction"), F.lit(mean))]
+            errors[reg_param] = tuple(scored.agg(F.count("*"), *off).first())
+    best = min(((rmse, p) for p, (_, rmse, _) in errors.items() if rmse is not None), default=(None, None))[1]
+    return ratings.sparkSession.createDataFrame(
+        [(p, n_train, n - n_train, *found, p == best) for p, found in errors.items()],
+        "reg_param double, n_train long, n_test long, n_scored long, rmse double, baseline_rmse double, best boolean",
+    )

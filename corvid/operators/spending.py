@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.functions.scan import running
+
 
 def total_spent(purchases: DataFrame) -> DataFrame:
     """Exact decimal sum of each customer's non-null amounts; null if none.
@@ -46,6 +48,23 @@ def amount_quantiles(
     )
 
 
+def revenue_shares(purchases: DataFrame) -> DataFrame:
+    """Customers from best to worst, with the share of revenue that each and all before it bring together.
+
+    Customers without an amount are left out; refunds count, so a share can pass 1 before the end. The share
+    is null if the revenue is 0. All sums are exact. Totals are sorted and summed in ranges, so no task
+    sees all customers.
+    """
+    totals = total_spent(purchases).filter(F.col("total").isNotNull())
+    order = [F.col("total").desc(), F.col("customer_id").asc()]
+    sums = {"rank": ("sum", F.lit(1).cast("bigint")), "running_total": ("sum", F.col("total"))}
+    ranked = running(totals, order, sums, revenue="running_total")
+    share = F.when(F.col("revenue") != 0, F.col("running_total").cast("double") / F.col("revenue").cast("double"))
+    return ranked.select(
+        "rank", "customer_id", "total", F.col("running_total").cast("decimal(32,2)").alias("running_total"), share.alias("share")
+    )
+
+
 # Reference SQL (DuckDB) for the spending queries.
 CUSTOMER_SPEND_SQL = """
 SELECT customer_id, CAST(sum(amount) AS DECIMAL(22, 2)) AS total FROM purchases GROUP BY customer_id
@@ -62,3 +81,12 @@ FROM (SELECT customer_id, CAST(sum(amount) AS DECIMAL(22, 2)) AS total FROM purc
       GROUP BY customer_id HAVING sum(amount) IS NOT NULL)
 ORDER BY total DESC, customer_id LIMIT 10
 """
+
+CUSTOMER_REVENUE_SHARE_SQL = f"""
+SELECT row_number() OVER best AS rank, customer_id, total,
+       CAST(sum(total) OVER best AS DECIMAL(32, 2)) AS running_total,
+       CAST(sum(total) OVER best AS DOUBLE) / nullif(CAST(sum(total) OVER () AS DOUBLE), 0) AS share
+FROM ({CUSTOMER_SPEND_SQL})
+WHERE total IS NOT NULL
+WINDOW best AS (ORDER BY total DESC, customer_id ROWS UNBOUNDED PRECEDING)
+"""

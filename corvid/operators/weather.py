@@ -8,7 +8,7 @@ pre-aggregated row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TEMPERATURE_MEASURES = ["TMAX", "TMIN", "TAVG"]
@@ -244,3 +244,46 @@ SELECT station_id, count(*) AS n_readings,
                 THEN temperature END) AS max_tmax_passed
 FROM weather_obs GROUP BY station_id
 """
+
+
+def heat_waves(weather: DataFrame, hot: int = 300, least_days: int = 3) -> DataFrame:
+    """Every longest run of at least ``least_days`` consecutive days on which a station reached ``hot``.
+
+    A day counts by its highest TMAX reading, in tenths of a degree Celsius. A day is hot exactly if one of its
+    readings is, so cooler readings are dropped at the scan. Dates must be real ones written yyyymmdd; others are
+    left out. A run goes on across month and year ends, and a day without a reading ends it. Copies are folded
+    into one row for each station and day before days are put in order.
+    """
+    days = (
+        weather.filter((F.col("measure_type") == "TMAX") & (F.col("temperature") >= hot))
+        .groupBy("station_id", "obs_date")
+        .agg(F.max("temperature").alias("reading"))
+    )
+    written = F.when(F.col("obs_date").between(1000_01_01, 9999_12_31), F.col("obs_date").cast("string"))
+    days = days.withColumn("day", F.try_to_timestamp(written, F.lit("yyyyMMdd")).cast("date")).filter("day is not null")
+    # Days in a row keep the same distance to their number in the station's list of hot days.
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", number)).groupBy("station_id", "run")
+    waves = runs.agg(
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.max("reading").alias("max_temperature"),
+    )
+    return waves.filter(F.col("n_days") >= least_days).drop("run")
+
+
+STATION_HEAT_WAVES_SQL = """
+WITH days AS (
+  SELECT station_id, obs_date, CAST(try_strptime(CAST(obs_date AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+         max(temperature) AS reading
+  FROM weather_obs
+  WHERE measure_type = 'TMAX' AND regexp_full_match(CAST(obs_date AS VARCHAR), '[0-9]{8}')
+  GROUP BY station_id, obs_date),
+hot AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run
+  FROM days WHERE reading >= 300 AND day IS NOT NULL)
+SELECT station_id, min(obs_date) AS first_date, max(obs_date) AS last_date, CAST(count(*) AS INTEGER) AS n_days,
+       max(reading) AS max_temperature
+FROM hot GROUP BY station_id, run HAVING count(*) >= 3
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corvid.operators import graph as ops
+from corvid.operators import influence
 from corvid.session import run_dir
 from corvid.sources.tables import read_table
 
@@ -90,3 +92,21 @@ def degrees_of_separation(
 
 def hero_mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.mutual_links(_links(spark, data_dir))
+
+
+def _named(spark: SparkSession, data_dir: str, rows: DataFrame, hero: str, name: str) -> DataFrame:
+    names = _names(spark, data_dir).select(F.col("hero_id").alias(hero), F.col("name").alias(name))
+    return rows.join(names, hero, "left")
+
+
+def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hero's PageRank, within 0.1% of the exact value, with its name."""
+    scored = influence.influence(_links(spark, data_dir), tolerance=1e-3)
+    return _named(spark, data_dir, scored, "hero_id", "name").select("hero_id", "name", "score")
+
+
+def hero_suggested_partners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every hero, the ten it has never appeared with that share the most partners with it."""
+    found = influence.suggested_partners(_links(spark, data_dir), k)
+    named = _named(spark, data_dir, found, "partner_id", "partner_name")
+    return named.select("hero_id", "rank", "partner_id", "partner_name", "n_common")

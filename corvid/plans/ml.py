@@ -53,3 +53,8 @@ def recommend_for_users(
     titles = rating_ops.title_lookup(read_table(spark, data_dir, "titles"))
     chosen = spark.createDataFrame([(user,) for user in users], "user_id bigint")
     return rec.recommend(model, titles, k, chosen)
+
+
+def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the rating model's error at three regularization strengths on each user's latest ratings."""
+    return rec.tune(read_table(spark, data_dir, "ratings"))

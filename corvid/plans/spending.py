@@ -26,3 +26,8 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.amount_quantiles(_purchases(spark, data_dir))
+
+
+def customer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers from best to worst, with the revenue that each and those above it bring together."""
+    return ops.revenue_shares(_purchases(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corvid.session import run_dir
 from corvid.sources.tables import POSTS
 from corvid.streaming import hashtags as hs
+from corvid.streaming import rising
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +50,9 @@ def stream_hashtag_running_totals(spark: SparkSession, data_dir: str, out_dir: s
 def approx_distinct_tags_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "approx_distinct_tags_per_hour")
     return hs.hourly_to_end(spark, _posts(spark, data_dir), out_dir)
+
+
+def rising_hashtags_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each hour of the stream, the ten hashtags whose count grew most over the hour before."""
+    out_dir = out_dir or run_dir(spark, "rising_hashtags_stream")
+    return rising.rising_to_end(spark, _posts(spark, data_dir), out_dir)

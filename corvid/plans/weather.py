@@ -50,3 +50,8 @@ def flagged_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_daily_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_consensus(_weather(spark, data_dir))
+
+
+def station_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of three or more days in a row on which a station reached 30 degrees Celsius."""
+    return ops.heat_waves(_weather(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corvid.operators import keywords
 from corvid.operators import words as ops
 from corvid.sources.tables import read_table
 
@@ -22,3 +23,8 @@ def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_counts_sorted(_lines(spark, data_dir))
+
+
+def chapter_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten words most characteristic of each chapter of the book."""
+    return keywords.section_keywords(_lines(spark, data_dir), k)

@@ -32,7 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
         )
     folder = tempfile.mkdtemp(prefix="corvid-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

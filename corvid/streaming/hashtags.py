@@ -9,7 +9,7 @@ writes its own partial counts under its batch id, a replay replaces them, and re
 merge the partials of all batches. A late post just corrects the windows it belongs to.
 
 * Sliding windows (:class:`PaneWindows`) keep one-second panes per tag, stored by
-  window-long time slots, and rewrite only the slots that a batch touches.
+  hour, and rewrite only the hours that a batch touches.
 * Per-minute counts and hourly distinct tags merge partial counts and sketches on reading.
 
 Window starts are generated as ``explode(sequence(...))`` rather than
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from corvid.functions.tokens import hashtags
 from corvid.session import expansion_partitions
 from corvid.sources.tables import POSTS
+from corvid.streaming.store import epoch_seconds, read_if_any, replace_slots, slot_of, span
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 1
+SLOT_SECONDS = 3600
 TOP_K = 10
 
 
@@ -66,12 +68,8 @@ def occurrences(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "received_at", F.explode(hashtags("text")).alias("tag"))
 
 
-def _epoch_seconds(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
-
-
 def _aligned(ts: Column, step: int) -> Column:
-    secs = _epoch_seconds(ts)
+    secs = epoch_seconds(ts)
     return secs - F.pmod(secs, F.lit(step))
 
 
@@ -171,8 +169,8 @@ def open_counts(spark: SparkSession, checkpoint: str, key_fields: list[str]) ->
     """Groups still held in a count aggregation's state: the windows not yet closed."""
     try:
         state = spark.read.format("statestore").load(checkpoint)
-    except Exception as exc:
-        if "STDS_" in str(exc) or "not found" in str(exc).lower() or "does not exist" in str(exc).lower():
+    except PySparkException as exc:
+        if exc.getCondition() == "STDS_COMMITTED_BATCH_UNAVAILABLE":  # no batch has finished yet
             return None
         raise
     counted = state.schema["value"].dataType.fieldNames()[0]
@@ -190,68 +188,64 @@ def ingest(posts: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
 
 def _pane_rows(batch: DataFrame) -> DataFrame:
     """Occurrences of one micro-batch folded into one-second panes ``(sec, tag, c)``."""
-    secs = _epoch_seconds(F.col("received_at"))
+    secs = epoch_seconds(F.col("received_at"))
     return batch.groupBy(secs.alias("sec"), "tag").agg(F.count(F.lit(1)).alias("c"))
 
 
-def _expand_panes(panes: DataFrame, window_s: int, slide_s: int) -> DataFrame:
-    """Counts of every window that holds one of the panes."""
-    n = expansion_partitions(panes.sparkSession)
-    spread = panes.repartition(n, "sec", "tag")
-    starts = spread.select(
-        F.explode(sliding_window_starts(F.timestamp_seconds("sec"), window_s, slide_s)).alias("s"), "tag", "c"
-    )
-    counts = starts.groupBy("s", "tag").agg(F.sum("c").alias("n"))
-    return with_window_end(counts.select(F.timestamp_seconds("s").alias("window_start"), "tag", "n"), window_s)
-
-
 class PaneWindows:
     """Sliding-window counts, kept up to date from one-second panes.
 
-    Time is cut into slots as long as a window. Each micro-batch folds its occurrences
-    into ``(second, tag)`` panes, stored by slot and batch id in the job's checkpoint
-    folder. The windows that these can change start in the same slot or the one before;
-    those slots of the output table are counted anew and replaced. The result is the same for any
-    order and batching of posts, and replaying a batch changes nothing.
+    Each micro-batch folds its occurrences into ``(second, tag)`` panes, stored by time slot and batch id in the
+    job's checkpoint folder. The slots of the output table with windows that these can change are counted anew and
+    replaced. The result is the same for any order and batching of posts, and replaying a batch changes nothing.
+
+    A slot lasts ``slot_s`` seconds, an hour unless windows are longer. Shorter slots make each batch of a busy
+    stream rewrite less, at the price of more files.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, window_s: int, slide_s: int, rank_k: int | None):
+    def __init__(
+        self, spark: SparkSession, out_dir: str, window_s: int, slide_s: int, rank_k: int | None, slot_s: int = SLOT_SECONDS
+    ):
         self.spark, self.window_s, self.slide_s, self.rank_k = spark, window_s, slide_s, rank_k
+        self.slot_s = max(slot_s, window_s)
         self.checkpoint = f"{out_dir}/checkpoint"
         self.panes = f"{self.checkpoint}/panes"
         self.windows = f"{out_dir}/windows"
 
-    def _slot(self, seconds: Column) -> Column:
-        return F.floor(seconds / F.lit(self.window_s))
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _pane_rows(batch).select("sec", "tag", "c", self._slot(F.col("sec")).alias("slot"))
-        self._replace(rows.withColumn("batch_id", F.lit(batch_id)), self.panes, "slot", "batch_id")
-        panes = _read_if_any(self.spark, self.panes)
+        own = _pane_rows(batch).withColumn("slot", slot_of(F.col("sec"), self.slot_s))
+        replace_slots(own, self.panes, batch_id)
+        panes = read_if_any(self.spark, self.panes)
         if panes is None:  # no tag so far
             return
-        # One row for each slot of the batch: as many as its time span has windows side by side.
-        touched = [r["slot"] for r in panes.filter(F.col("batch_id") == batch_id).select("slot").distinct().collect()]
-        if not touched:
+        own = panes.filter(F.col("batch_id") == batch_id)
+        touched = span(own)
+        if touched is None:
             return
-        changed = sorted({s - back for s in touched for back in (0, 1)})
-        needed = sorted({s + ahead for s in changed for ahead in (0, 1)})
-        panes = panes.filter(F.col("slot").isin(needed) & (F.col("batch_id") <= batch_id))
-        counts = _expand_panes(panes.select("sec", "tag", "c"), self.window_s, self.slide_s)
-        counts = counts.withColumn("slot", self._slot(_epoch_seconds(F.col("window_start"))))
-        counts = counts.filter(F.col("slot").isin(changed)).drop("slot")
+        # A pane is in windows that start in its own slot and, near the slot's start, in the one before.
+        starts_in = F.array_distinct(
+            F.array(slot_of(F.col("sec") - self.window_s + 1, self.slot_s), slot_of(F.col("sec"), self.slot_s))
+        )
+        changed = own.select(F.explode(starts_in).alias("slot")).distinct()
+        near = panes.filter(F.col("slot").between(touched[0] - 1, touched[1] + 1) & (F.col("batch_id") <= batch_id))
+        needed = near.select("sec", "tag", "c", F.explode(starts_in).alias("slot")).join(changed, "slot", "left_semi")
+        counts = self._count(needed)
         shaped = rank_windows(counts, self.rank_k) if self.rank_k else counts
-        slot = self._slot(_epoch_seconds(F.col("window_start")))
-        self._replace(shaped.withColumn("slot", slot), self.windows, "slot")
-
-    def _replace(self, rows: DataFrame, path: str, *parts: str) -> None:
-        """Write ``rows``, replacing just the partitions that they belong to."""
-        writer = rows.hint("rebalance", "slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*parts).parquet(path)
+        slot = slot_of(epoch_seconds(F.col("window_start")), self.slot_s)
+        replace_slots(shaped.withColumn("slot", slot), self.windows)
+
+    def _count(self, panes: DataFrame) -> DataFrame:
+        """Counts of every window that holds one of the panes and starts in the slot beside it."""
+        spread = panes.repartition(expansion_partitions(self.spark), "sec", "tag")
+        starts = sliding_window_starts(F.timestamp_seconds("sec"), self.window_s, self.slide_s)
+        rows = spread.select(F.explode(starts).alias("s"), "tag", "c", "slot")
+        rows = rows.filter(F.col("slot") == slot_of(F.col("s"), self.slot_s))
+        counts = rows.groupBy("s", "tag").agg(F.sum("c").alias("n"))
+        return with_window_end(counts.select(F.timestamp_seconds("s").alias("window_start"), "tag", "n"), self.window_s)
 
     def result(self) -> DataFrame:
         """All windows of the input so far."""
-        found = _read_if_any(self.spark, self.windows)
+        found = read_if_any(self.spark, self.windows)
         if found is not None:
             return found.drop("slot")
         rank = "rank int, " if self.rank_k else ""
@@ -259,16 +253,6 @@ class PaneWindows:
         return self.spark.createDataFrame([], schema)
 
 
-def _read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written to it yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def start_windows(
     spark: SparkSession,
     posts: DataFrame,
@@ -312,7 +296,7 @@ def windows_to_end(
 def _partials_to_end(posts: DataFrame, shape: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame | None:
     """Write ``shape`` of every micro-batch under its batch id, and return all of them, or None without a batch."""
     run_available(_start(posts, "append", _batch_writer(f"{out_dir}/partials", shape), f"{out_dir}/checkpoint"))
-    partials = _read_if_any(posts.sparkSession, f"{out_dir}/partials")
+    partials = read_if_any(posts.sparkSession, f"{out_dir}/partials")
     return None if partials is None else partials.drop("batch_id")
 
 
