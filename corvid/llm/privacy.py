@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvid.llm.spans import masked, matches
 from corvid.session import run_dir
 
 KINDS = ("email", "ip", "card", "phone", "removed", "general")
@@ -28,60 +29,11 @@ PATTERNS = {
 }
 #: Words, or whole addresses, so that parts of an address don't count as words.
 TERM = PATTERNS["email"][0] + r"|\p{L}{3,}+"
-#: Matches whose places are summed up together. Arrays grow by copying, so long ones are built from parts.
-BLOCK = 256
 #: Texts that must have both a word and a value before anything is concluded.
 LEAST_TEXTS = 3
 REMOVE_AT, GENERALISE_AT = 0.995, 0.9
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)``, computing ``value`` once for each row, also where lambdas refer to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _spans(text: Column, pattern: str) -> Column:
-    """Start, end (exclusive) and value of the pattern's matches, in characters."""
-
-    def placed(parts: Column) -> Column:
-        start = F.lit(0)
-        none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
-
-        def step(done: Column, part: Column) -> Column:
-            start = done["at"] + F.char_length(part["before"])
-            end = start + F.char_length(part["value"])
-            span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
-        return F.aggregate(parts, F.struct(start.alias("at"), none.alias("found")), step, lambda done: done["found"])
-
-    def parts(values: Column) -> Column:
-        before = F.slice(F.split(text, pattern, -1), 1, F.size(values))
-        return F.arrays_zip(before.alias("before"), values.alias("value"))
-
-    def joined(blocks: Column) -> Column:
-        none = F.expr("cast(array() as array<array<struct<start: int, end: int, value: string>>>)")
-
-        def step(done: Column, block: Column) -> Column:
-            def moved(x: Column) -> Column:
-                return F.struct(
-                    (x["start"] + done["at"]).alias("start"), (x["end"] + done["at"]).alias("end"), x["value"].alias("value")
-                )
-
-            end = done["at"] + F.element_at(block, -1)["end"]
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.transform(block, moved))).alias("found"))
-
-        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-        return F.aggregate(blocks, start, step, lambda done: F.flatten(done["found"]))
-
-    def in_blocks(found: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(found), F.lit(BLOCK))
-        return _let(F.transform(firsts, lambda first: placed(F.slice(found, first, BLOCK))), joined)
-
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return _let(values, lambda found: F.when(F.size(found) > 0, _let(parts(found), in_blocks)))
-
-
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
@@ -98,7 +50,7 @@ def _finds(text: Column, kind: str) -> Column:
     """One kind's valid spans: start, the kind's place in ``KINDS``, end, value."""
     pattern, sign = PATTERNS[kind]
     place = F.lit(KINDS.index(kind))
-    spans = F.filter(_spans(text, pattern), lambda x: _valid(kind, x["value"]))
+    spans = F.filter(matches(text, pattern), lambda x: _valid(kind, x["value"]))
     likely = text.contains(sign) if sign else text.rlike("[0-9][ -]?[0-9]")
     rows = F.transform(
         F.when(likely, spans), lambda x: F.struct(x["start"], place.alias("kind"), x["end"], x["value"])
@@ -159,7 +111,7 @@ def _revealing_words(texts: DataFrame, values: DataFrame, path: str) -> DataFram
     term_texts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     holders = each.groupBy("digest").agg(F.max("n_value").alias("most"))
     holding = values.where("text is not null").select("digest", "text").join(holders, "digest").dropDuplicates(["digest"])
-    placed = holding.select("digest", "most", F.explode(_spans(F.col("text"), TERM)).alias("t")).where(~F.col("t.value").contains("@"))
+    placed = holding.select("digest", "most", F.explode(matches(F.col("text"), TERM)).alias("t")).where(~F.col("t.value").contains("@"))
     placed = placed.select("digest", "most", F.lower("t.value").alias("term"), "t.start", "t.end")
     rare = placed.join(term_texts.where(F.col("n_term") >= LEAST_TEXTS), "term").where(F.col("n_term") <= most_texts("most"))
     rare.select("digest", "term", "n_term", "start", "end").write.parquet(path)
@@ -179,18 +131,6 @@ def _revealing_words(texts: DataFrame, values: DataFrame, path: str) -> DataFram
     )
 
 
-def count_kind(spans: Column, kind: str) -> Column:
-    """How many of the spans are of one kind."""
-    return F.size(F.filter(spans, lambda x: x["kind"] == KINDS.index(kind))).cast("long")
-
-
-def span_text(spans: Column, kinds: int = len(KINDS)) -> Column:
-    """``kind:start:end`` of the spans whose kind is among the first ``kinds``, joined by commas."""
-    names = F.array(*map(F.lit, KINDS))
-    chosen = F.filter(spans, lambda x: x["kind"] < kinds)
-    return F.array_join(F.transform(chosen, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ",")
-
-
 def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with all finds masked in ``text``; other columns stay, but ``n_chars`` follows the new text.
 
@@ -202,23 +142,7 @@ def mask(docs: DataFrame) -> DataFrame:
     same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.digest") == F.col("b.digest"))
     labels = F.array(*[F.lit("" if kind == "removed" else f"<{kind.upper()}>") for kind in KINDS[:5]], F.lit("<WORD>"))
 
-    def masked(text: Column, spans: Column) -> Column:
-        def step(done: Column, x: Column) -> Column:
-            apart = x["start"] >= done["at"]
-            between = F.concat(F.substring(text, done["at"] + 1, x["start"] - done["at"]), labels[x["kind"]])
-            return F.struct(
-                F.greatest(done["at"], x["end"]).alias("at"),
-                F.when(apart, F.concat(done["out"], F.array(between))).otherwise(done["out"]).alias("out"),
-            )
-
-        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-
-        def finish(done: Column) -> Column:
-            return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.char_length(text)))
-
-        return F.aggregate(spans, start, step, finish)
-
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(masked(F.col("row.text"), F.col("spans")))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(masked(F.col("row.text"), F.col("spans"), labels))
     length = F.when(F.col("spans").isNotNull(), F.char_length(text).cast("long"))
     joined = a.join(found.alias("b"), same, "left").select("row", text.alias("masked"), length.alias("n_masked"))
     changed = {"text": F.col("masked"), "n_chars": F.coalesce(F.col("n_masked"), F.col("row.n_chars"))}

@@ -12,11 +12,13 @@ from corvid.llm import (
     packing,
     privacy,
     quality,
+    secrets,
     simhash,
     substrings,
     token_counts,
     token_files,
 )
+from corvid.llm.spans import count_kind, span_text
 from corvid.session import run_dir
 
 
@@ -76,9 +78,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document, and the words beside it that would give it away."""
     found = privacy.find_personal_data(_documents(spark, data_dir))
-    counts = [privacy.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in privacy.PATTERNS]
-    digest = F.sha2(privacy.span_text(F.col("spans"), len(privacy.PATTERNS)).cast("binary"), 256)
-    return found.select("doc_id", *counts, digest.alias("base_sha256"), privacy.span_text(F.col("spans")).alias("spans"))
+    return _span_digests(found, privacy.KINDS, len(privacy.PATTERNS))
+
+
+def _span_digests(found: DataFrame, kinds: tuple[str, ...], n_patterns: int) -> DataFrame:
+    """``found`` with the number of spans of each pattern, a hash of these spans, and all spans as text."""
+    counts = [count_kind(F.col("spans"), i).alias(f"n_{kind}") for i, kind in enumerate(kinds[:n_patterns])]
+    digest = F.sha2(span_text(F.col("spans"), kinds, n_patterns).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), span_text(F.col("spans"), kinds).alias("spans"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in each document, found by pattern or because they look random."""
+    docs = _documents(spark, data_dir)
+    found = secrets.find_secrets(docs, secrets.fit(secrets.labelled_samples(docs)))
+    return _span_digests(found, secrets.KINDS, len(secrets.PATTERNS))
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
