@@ -58,3 +58,8 @@ def recommend_for_users(
 def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rating model's error at three regularization strengths on each user's latest ratings."""
     return rec.tune(read_table(spark, data_dir, "ratings"))
+
+
+def regression_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare five regularization strengths by five-fold cross-validation with a constant guess."""
+    return reg.tune(_points(spark, data_dir))

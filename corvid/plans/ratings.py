@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corvid.operators import habits
 from corvid.operators import ratings as ops
 from corvid.operators.quality import CLEAN, QUARANTINE, read_part, write_validated
 from corvid.session import run_dir
@@ -83,3 +85,16 @@ def title_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rating_trend(_ratings(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the month of their first rating, and how many of them still rate in each later month."""
+    return habits.retention(_ratings(spark, data_dir))
+
+
+def next_item_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every item, the ten items that users most often rate directly after it, with titles."""
+    titles = ops.title_lookup(read_table(spark, data_dir, "titles"))
+    titles = titles.select(F.col("item_id").alias("next_item_id"), F.col("title").alias("next_title"))
+    named = habits.next_items(_ratings(spark, data_dir), k).join(titles, "next_item_id", "left")
+    return named.select("item_id", "rank", "next_item_id", "next_title", "n", "share")

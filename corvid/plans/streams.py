@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid.session import run_dir
 from corvid.sources.tables import POSTS
+from corvid.streaming import bursts, rising
 from corvid.streaming import hashtags as hs
-from corvid.streaming import rising
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,9 @@ def rising_hashtags_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """For each hour of the stream, the ten hashtags whose count grew most over the hour before."""
     out_dir = out_dir or run_dir(spark, "rising_hashtags_stream")
     return rising.rising_to_end(spark, _posts(spark, data_dir), out_dir)
+
+
+def hashtag_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stretch of the stream in which a hashtag kept appearing without a five-minute pause."""
+    out_dir = out_dir or run_dir(spark, "hashtag_bursts_stream")
+    return bursts.bursts_to_end(spark, _posts(spark, data_dir), out_dir)

@@ -7,13 +7,12 @@ counted by hour and tag under the batch's id. Then the touched hours, and the ho
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.tokens import hashtags
 from corvid.streaming.hashtags import run_available
-from corvid.streaming.store import epoch_seconds, read_if_any, replace_slots, slot_of, span
+from corvid.streaming.store import epoch_seconds, read_if_any, replace_slots, slot_of, span, unseen
 
 HOUR = 3600
 COLUMNS = ["hour_start", "rank", "tag", "n", "n_before", "rise"]
@@ -49,32 +48,21 @@ class RisingTags:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         slot = slot_of(epoch_seconds(F.col("received_at")), HOUR)
         tagged = batch.select("post_id", slot.alias("slot"), hashtags("text").alias("tags")).filter(F.size("tags") > 0)
-        fresh = self._unseen(tagged.dropDuplicates(["post_id"]), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = span(fresh)
-            if touched is None:
-                return
-            replace_slots(fresh.select("slot", "post_id"), self.posts, batch_id)
-            tags = fresh.select("slot", F.explode("tags").alias("tag"))
-            replace_slots(tags.groupBy("slot", "tag").agg(F.count(F.lit(1)).alias("n")), self.counts, batch_id)
-        finally:
-            fresh.unpersist()
+        fresh = unseen(tagged, self.posts, batch_id)
+        if fresh is None:
+            return
+        tags = fresh.select("slot", F.explode("tags").alias("tag"))
+        replace_slots(tags.groupBy("slot", "tag").agg(F.count(F.lit(1)).alias("n")), self.counts, batch_id)
+        replace_slots(fresh.select("slot", "post_id"), self.posts, batch_id)
         counts = self.spark.read.parquet(self.counts).filter(F.col("batch_id") <= batch_id)
         own = counts.filter(F.col("batch_id") == batch_id)
         changed = own.select(F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")).distinct()
-        near = counts.filter(F.col("slot").between(touched[0] - 1, touched[1] + 1))
+        first, last = span(fresh)
+        near = counts.filter(F.col("slot").between(first - 1, last + 1))
         ranked = rank_rises(near.select("slot", "tag", "n"), self.k).join(changed, "slot", "left_semi")
         # A row without a tag for each changed hour, so that an hour in which no tag rises any more is replaced too.
         replace_slots(ranked.unionByName(changed, allowMissingColumns=True), self.hours)
 
-    def _unseen(self, posts: DataFrame, batch_id: int) -> DataFrame:
-        """Posts that no earlier batch brought."""
-        seen, touched = read_if_any(self.spark, self.posts), span(posts)
-        if seen is None or touched is None:
-            return posts
-        earlier = seen.filter(F.col("slot").between(*touched) & (F.col("batch_id") < batch_id))
-        return posts.join(earlier.select("post_id"), "post_id", "left_anti")
-
     def result(self) -> DataFrame:
         """All ranked hours of the input so far."""
         found = read_if_any(self.spark, self.hours)

@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.session import cut_lineage
+
 
 def epoch_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
@@ -42,3 +44,20 @@ def span(slots: DataFrame) -> tuple[int, int] | None:
     """The first and last of ``slots``: two numbers to prune folders by, however many slots lie between."""
     first, last = slots.select(F.min("slot"), F.max("slot")).first()
     return None if first is None else (first, last)
+
+
+def unseen(posts: DataFrame, path: str, batch_id: int) -> DataFrame | None:
+    """The posts of a batch, each once, that no earlier batch brought; None if there are none.
+
+    ``path`` has the ids of earlier posts by slot and batch. Copies of a post arrive with the same times, so they
+    are looked for only in the slots that the batch touches. What is found is checkpointed, as it is used more than once.
+    """
+    posts = posts.dropDuplicates(["post_id"])
+    seen, touched = read_if_any(posts.sparkSession, path), span(posts)
+    if touched is None:
+        return None
+    if seen is not None:
+        earlier = seen.filter(F.col("slot").between(*touched) & (F.col("batch_id") < batch_id))
+        posts = posts.join(earlier.select("post_id"), "post_id", "left_anti")
+    posts = cut_lineage(posts)
+    return None if posts.isEmpty() else posts

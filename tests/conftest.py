@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -80,6 +81,8 @@ def _norm(v):
             return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvid.functions.scan import running
-from corvid.operators import influence, keywords, recommend, similarity, spending, weather
+from corvid.operators import habits, influence, keywords, recommend, regression, similarity, spending, weather
 from corvid.plans import graph as graph_jobs
+from corvid.plans import ml as model_jobs
+from corvid.plans import ratings as rating_jobs
 from corvid.plans import similarity as similarity_jobs
 from corvid.plans import spending as spending_jobs
 from corvid.plans import streams
 from corvid.plans import weather as weather_jobs
 from corvid.plans import words as word_jobs
 from corvid.session import run_dir
-from corvid.sources.tables import POSTS, PURCHASES, RATINGS, TITLES
-from corvid.streaming import rising
+from corvid.sources.tables import POINTS, POSTS, PURCHASES, RATINGS, TITLES
+from corvid.streaming import bursts, rising
 from tests.conftest import assert_matches_sql, duck
 
 CASES = {
@@ -28,6 +30,10 @@ CASES = {
     "station_heat_waves": (weather_jobs.station_heat_waves, weather.STATION_HEAT_WAVES_SQL),
     "chapter_keywords": (word_jobs.chapter_keywords, keywords.CHAPTER_KEYWORDS_SQL),
     "rising_hashtags_stream": (streams.rising_hashtags_stream, rising.RISING_HASHTAGS_STREAM_SQL),
+    "user_retention": (rating_jobs.user_retention, habits.USER_RETENTION_SQL),
+    "next_item_suggestions": (rating_jobs.next_item_suggestions, habits.NEXT_ITEM_SUGGESTIONS_SQL),
+    "regression_tuning": (model_jobs.regression_tuning, regression.REGRESSION_TUNING_SQL),
+    "hashtag_bursts_stream": (streams.hashtag_bursts_stream, bursts.HASHTAG_BURSTS_STREAM_SQL),
     "user_neighbour_recommendations": (
         similarity_jobs.user_neighbour_recommendations,
         similarity.USER_NEIGHBOUR_RECOMMENDATIONS_SQL,
@@ -185,3 +191,47 @@ def test_rises_count_each_post_once_over_restarts(spark):
     assert found[0] == [(0, 1, "#a", 2, 0, 2), (0, 2, "#b", 1, 0, 1), (1, 1, "#c", 1, 0, 1)]
     late = [(0, 1, "#a", 2, 0, 2), (0, 2, "#b", 1, 0, 1), (0, 3, "#c", 1, 0, 1), (3, 1, "#a", 1, 0, 1), (3, 2, "#b", 1, 0, 1)]
     assert found[1] == found[2] == late
+
+
+# --- bursts, retention, next items, regression tuning --------------------------------
+
+
+def test_bursts_merge_over_restarts(spark):
+    start = datetime(2026, 3, 1, 12)
+
+    def post(i, seconds, text):  # made-up posts
+        at = start + timedelta(seconds=seconds)
+        return (i, at, at, "en", text)
+
+    first = [post(1, 0, "#a #a"), post(2, 299, "#a"), post(3, 599, "#a"), post(4, 1100, "#a"), post(5, 0, None)]
+    # A copy of the first post, and a late one that closes the gap between the second and the third burst.
+    second = [post(1, 0, "#a #a"), post(6, 850, "#a #b")]
+    folder, out, found = run_dir(spark, "bursts-input"), run_dir(spark, "bursts-test"), []
+    for batch in (first, second, []):
+        spark.createDataFrame(batch, POSTS).coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+        result = rows(streams.hashtag_bursts_stream(spark, folder, out))
+        found.append(sorted((r[0], (r[1] - start).seconds, (r[2] - start).seconds, *r[3:]) for r in result))
+    assert found[0] == [("#a", 0, 299, 3, 2), ("#a", 599, 599, 1, 1), ("#a", 1100, 1100, 1, 1)]
+    assert found[1] == found[2] == [("#a", 0, 299, 3, 2), ("#a", 599, 1100, 3, 3), ("#b", 850, 850, 1, 1)]
+
+
+def test_retention_counts_calendar_months(spark):
+    day = 86_400
+    events = [(1, 1, 5, 30 * day), (1, 2, None, 31 * day), (1, 2, None, 31 * day), (2, 1, 3, 5), (3, 1, 3, -1), (4, 1, 3, 2**60)]
+    found = {(str(r[0]), *r[1:]) for r in rows(habits.retention(spark.createDataFrame(events, RATINGS)))}
+    assert found == {("1970-01-01", 0, 2, 2, 1.0), ("1970-01-01", 1, 2, 1, 0.5), ("1969-12-01", 0, 1, 1, 1.0)}
+
+
+def test_next_items_follow_the_first_time(spark):
+    events = [(1, 5, 3, 10), (1, 7, 3, 20), (1, 5, 3, 30), (1, 9, None, 40), (2, 7, 3, 1), (2, 5, 3, 1), (2, 8, 3, 2), (3, 5, 1, 1)]
+    found = sorted(rows(habits.next_items(spark.createDataFrame(events, RATINGS))))
+    assert found == [(5, 1, 7, 2, 1.0), (7, 1, 8, 1, 0.5), (7, 2, 9, 1, 0.5)]
+
+
+def test_regression_tuning_of_a_noiseless_line(spark):
+    points = [(i, 3.0 - 2 * i, float(i)) for i in range(20)] + [(20, math.nan, 1.0), (21, 1.0, math.inf), (22, None, 1.0)]
+    found = sorted(rows(regression.tune(spark.createDataFrame(points, POINTS))))
+    assert [r[1] for r in found] == [20] * 5 and [r[4] for r in found] == [True, False, False, False, False]
+    assert found[0][2] == pytest.approx(0, abs=1e-9) and found[0][3] > 10
+    none = rows(regression.tune(spark.createDataFrame([(1, None, 1.0)], POINTS), (0.1,)))
+    assert none == [(0.1, 0, None, None, False)]
