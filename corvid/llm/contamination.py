@@ -100,7 +100,8 @@ class SeedIndex:
             sums = np.concatenate([[0.0], np.cumsum(bits[words])])
             ends = np.searchsorted(sums, sums[:-1] + math.log2(total), "left")
             runs = [(start, int(end)) for start, end in enumerate(ends) if end <= len(words)]
-            for start, end in runs or [(0, len(words))]:
+            # Chance explains a text with all of an item's words if they are this common, and with any single word.
+            for start, end in runs if len(words) > 1 else []:
                 places[end - start][int(hashes(words[start:end], end - start)[0])].append((i, start))
         seeds = {}
         for length, found in places.items():
@@ -151,7 +152,8 @@ def find_items(docs: DataFrame, items: DataFrame, least_score: float = 0.5) -> D
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. ``score`` is the alignment's share of
     what the whole item, unchanged, would score; pairs below ``least_score`` are left out. Items without
-    words match nothing. One row for each pair of rows: repeated documents and items are reported each.
+    words match nothing, nor do items of one word or of words so common that a corpus of this size has them in a row
+    by chance. One row for each pair of rows: repeated documents and items are reported each.
     Items are taken in passes of a bounded number, so their index fits every executor.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")

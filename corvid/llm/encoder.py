@@ -17,6 +17,7 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -29,7 +30,9 @@ MAYBE_LONG = re.compile(r"\s\s(?:\s|\Z)")
 LONG_SPACE = re.compile(f"([{SPACES}]{{3,}}[^{SPACES}]*|[{SPACES}]{{2,}}\\Z)")
 WORD_STARTS = re.compile(f"(?<=[^{SPACES}])[{SPACES}]")
 PIECE_CHARS = 1 << 19
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 21
+WORD_CHARS = 16
+NO_IDS = np.empty(0, "<u4")
 #: How byte-level vocabularies write a space.
 BYTE_SPACE = "\u0120"
 #: The tokenizer's split pattern always cuts between a Latin letter and a closing run of these.
@@ -70,12 +73,13 @@ def split_words(piece: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering about ``most_words`` words used last.
+    """Encodes texts with a byte-level BPE tokenizer, remembering words used last.
 
-    Special tokens' names inside a text are ordinary text.
+    It holds about ``most_words`` words, and fewer if they are longer than ``WORD_CHARS`` on average. The ids are those
+    of the library's plain call, which gives a special token's name inside a text that token's id.
     """
 
-    def __init__(self, spec: str, most_words: int = 1_600_000):
+    def __init__(self, spec: str, most_words: int = 600_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         known = json.loads(spec)
@@ -86,15 +90,17 @@ class TextEncoder:
         self.has_space = np.zeros(highest + 1, bool)
         self.has_space[[i for token, i in vocabulary.items() if token[0] == BYTE_SPACE]] = True
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         # The same model for words of letters alone, which need no search for further cuts.
         self.letters = Tokenizer.from_str(spec)
-        self.letters.encode_special_tokens = True
         at_spaces = pre_tokenizers.Split(" ", "merged_with_next")
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
+        self.special = {t["content"]: np.array([t["id"]], "<u4") for t in known.get("added_tokens", [])}
+        longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(longest_first)})") if longest_first else None
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.most_words = most_words
+        self.chars = 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -119,7 +125,7 @@ class TextEncoder:
             last.clear()
 
         for text in texts:
-            for piece in pieces(text or ""):
+            for piece in self._cut(text or ""):
                 if held > GROUP_CHARS:
                     yield from encoded()
                     held = 0
@@ -129,31 +135,56 @@ class TextEncoder:
             last[-1] = True
         yield from encoded()
 
+    def _cut(self, text: str) -> Iterator[str]:
+        """A text's pieces; each name of a special token is one of its own."""
+        if self.names is None or not self.names.search(text):
+            yield from pieces(text)
+            return
+        for part in filter(None, self.names.split(text)):
+            yield from [part] if part in self.special else pieces(part)
+
     def _encode_pieces(self, group: list[str]) -> list[np.ndarray]:
         """Look up each distinct word of the pieces once, then lay out the ids by array operations."""
-        words: list[str] = []
-        word_ends = [0]
-        for piece in group:
-            words += split_words(piece)
-            word_ends.append(len(words))
-        coded = pa.array(words, pa.string()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # Pieces without long white space split inside Arrow, where their words take no Python objects.
+        long = [bool(MAYBE_LONG.search(piece)) for piece in group]
+        found: list[np.ndarray] = [self.special.get(piece, NO_IDS) for piece in group]
+        plain = [i for i, is_long in enumerate(long) if not is_long and group[i] not in self.special]
+        if plain:
+            texts = pa.array([group[i] for i in plain], pa.string())
+            split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+            ends = split.offsets.to_numpy()
+            coded = split.flatten().dictionary_encode()
+            at = coded.indices.to_numpy().copy()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            # A piece's first word has no space before it, which a space in its name tells.
+            firsts: dict[str, int] = {}
+            for place in ends[:-1].tolist():
+                at[place] = firsts.setdefault(" " + distinct[at[place]], len(distinct) + len(firsts))
+            for i, ids in zip(plain, self._lay_out([*distinct, *firsts], at, ends[1:-1]), strict=True):
+                found[i] = ids
+        for i in np.flatnonzero(long).tolist():
+            coded = pa.array(split_words(group[i]), pa.string()).dictionary_encode()
+            [found[i]] = self._lay_out(coded.dictionary.to_pylist(), coded.indices.to_numpy(), [])
+        return found
+
+    def _lay_out(self, distinct: list[str], at: np.ndarray, cuts: np.ndarray | list[int]) -> list[np.ndarray]:
+        """The ids of the words ``distinct[i]`` for each ``i`` of ``at``, cut before the words ``cuts``."""
         new = [w for w in distinct if w not in self.known]
         if new:
-            if 2 * (len(self.known) + len(new)) > self.most_words:
+            self.chars += sum(map(len, new))
+            if 2 * max(len(self.known) + len(new), self.chars / WORD_CHARS) > self.most_words:
                 self.older, self.known = self.known, {}
-                new = distinct
+                self.chars, new = sum(map(len, distinct)), distinct
             self.known.update((w, self.older.pop(w)) for w in new if w in self.older)
             self._learn([w for w in new if w not in self.known])
         known = [self.known[w] for w in distinct]
         data = np.frombuffer(b"".join(known), "<u4")
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(sizes) - sizes
-        at = coded.indices.to_numpy()
         counts = sizes[at]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = data[np.repeat(starts[at] - ends[:-1], counts) + np.arange(ends[-1])]
-        return np.split(ids, ends[word_ends[1:-1]]) if group else []
+        return np.split(ids, ends[cuts])
 
     def _learn(self, words: list[str]) -> None:
         """Words that end in punctuation are put together from the word without it and the punctuation."""

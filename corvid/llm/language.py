@@ -36,6 +36,8 @@ WORDS_AT_ONCE = 1 << 15
 def words_of(text: str | None) -> list[str]:
     """The text's runs of letters, in lower case."""
     words = LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, words)):  # fractions and raised digits aren't letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if any(map(WORD_LETTERS.__lt__, map(len, words))):
         words = [w[i : i + WORD_LETTERS] for w in words for i in range(0, len(w), WORD_LETTERS)]
     return words

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvid.session import run_dir
+
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 GOOD, BAD, ABSTAIN = 1, -1, 0
@@ -192,5 +194,11 @@ def judge(counted: DataFrame, model: VoteModel, least_probability: float = 0.5)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, all their columns unchanged, whatever their names."""
-    return judge(traits(docs), fit(traits(docs))).where("kept").select("row.*")
+    """The rows of ``docs`` that ``judge`` keeps, all their columns unchanged, whatever their names.
+
+    The rows are written to the shared folder with their counts, as counting costs far more than reading them twice.
+    """
+    path = f"{run_dir(docs.sparkSession, 'good-text')}/traits"
+    traits(docs).write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
+    return judge(counted, fit(counted)).where("kept").select("row.*")

@@ -111,6 +111,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         n_removed.cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),  # cuts may split characters
     )
 
 

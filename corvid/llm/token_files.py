@@ -49,10 +49,14 @@ def write(
         encoder, end = worker_encoder(spec), np.array([end_id], narrow)
         block = before = held = part = 0
         doc_ids, ids = [], []
+        counts = np.zeros(size, np.int64)
 
-        def full() -> pa.RecordBatch:
-            row = [part, block, before, doc_ids, [len(x) for x in ids], b"".join(x.tobytes() for x in ids)]
-            return _row(row, [*HEAD_NAMES, "ids"], [*HEAD_TYPES, pa.binary()])
+        def full(last: bool = False) -> pa.RecordBatch:
+            data = np.concatenate([np.empty(0, narrow), *ids])
+            counts[:] += np.bincount(data, minlength=size)
+            seen = np.flatnonzero(counts) if last else np.empty(0, np.int64)
+            row = [part, block, before, doc_ids, [len(x) for x in ids], data.tobytes(), seen, counts[seen]]
+            return _row(row, [*HEAD_NAMES, "ids", "seen", "times"], [*HEAD_TYPES, pa.binary(), *[pa.list_(pa.int64())] * 2])
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
@@ -64,8 +68,7 @@ def write(
                 if held >= BLOCK_IDS:
                     yield full()
                     block, before, held, doc_ids, ids = block + 1, before + held, 0, [], []
-        if ids:
-            yield full()
+        yield full(last=True)  # with how often the task met each id
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -74,21 +77,14 @@ def write(
         .select("doc_id", "text", F.spark_partition_id().cast("long").alias("part"))
     )
     encoded = f"{work_dir}/ids"
-    ordered.mapInArrow(blocks, f"{HEAD}, ids binary").write.option("compression", "zstd").parquet(encoded)
+    ordered.mapInArrow(blocks, f"{HEAD}, ids binary, seen array<long>, times array<long>").write.option("compression", "zstd").parquet(encoded)
     raw = spark.read.parquet(encoded)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), narrow), minlength=size)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
-
     # One row for each id of the vocabulary, however large the corpus.
-    totals = raw.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n").toPandas()
+    met = raw.select(F.explode(F.arrays_zip("seen", "times")).alias("met"))
+    totals = met.groupBy("met.seen").agg(F.sum("met.times").alias("n")).toPandas()
     counts = np.zeros(size, np.int64)
-    counts[totals["id"]] = totals["sum(n)"]
+    counts[totals["seen"]] = totals["n"]
     lengths = huffman.code_lengths(counts)
     code = huffman.codes(lengths)
     book = [(i, int(n)) for i, n in enumerate(lengths) if n]
@@ -101,7 +97,8 @@ def write(
             kept = [batch[name] for name in HEAD_NAMES]
             yield pa.RecordBatch.from_arrays([*kept, *new], [*HEAD_NAMES, "codes", "checkpoints"])
 
-    raw.mapInArrow(compress, f"{HEAD}, codes binary, checkpoints binary").write.parquet(f"{path}/blocks")
+    blocks_with_text = raw.filter(F.size("doc_tokens") > 0).drop("seen", "times")
+    blocks_with_text.mapInArrow(compress, f"{HEAD}, codes binary, checkpoints binary").write.parquet(f"{path}/blocks")
 
 
 def _row(values: list, names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:

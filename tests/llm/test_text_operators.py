@@ -45,9 +45,7 @@ def docs(spark, texts):
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def ids_of(tokenizer, text, end):
@@ -249,6 +247,7 @@ def test_language_of_held_out_text(spark):
     assert language.predict(df.where("doc_id >= 40"), model).join(df, "doc_id").where("lang_pred = lang").count() >= 40
     odd = language.predict(spark.createDataFrame([(1, None), (2, "12 !")], "doc_id long, text string"), model)
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
+    assert language.words_of("½ ² Xm² 3a_b") == ["xm", "a", "b"]
 
 
 def test_copies_do_not_change_the_language_sample(spark):
@@ -273,6 +272,13 @@ def test_edited_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 0), (2, 2)}
 
 
+def test_common_benchmark_items_are_no_evidence(spark):
+    rows = [(i, f"Yes, {prose(i)} of course.") for i in range(6)]
+    items = spark.createDataFrame([(1, "Yes"), (2, "!"), (3, prose(3))], "item_id long, text string")
+    found = contamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 3)}
+
+
 def test_benchmark_items_are_found_in_scripts_without_spaces(spark):
     """Random characters made up for the test, not real sentences."""
     pick = random.Random(6)
