@@ -38,6 +38,9 @@ BYTE_SPACE = "\u0120"
 #: The tokenizer's split pattern always cuts between a Latin letter and a closing run of these.
 MARKS = string.punctuation
 LAST_LATIN = "\u024f"
+#: The same cut as a search over whole texts, and a sign for what follows a word without a space.
+CLOSED_WORD = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])([[:punct:]]+)([ \n]|$)"
+AFTER = "\0"
 
 
 def tokenizer_spec(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -79,7 +82,7 @@ class TextEncoder:
     of the library's plain call, which gives a special token's name inside a text that token's id.
     """
 
-    def __init__(self, spec: str, most_words: int = 600_000):
+    def __init__(self, spec: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         known = json.loads(spec)
@@ -146,16 +149,18 @@ class TextEncoder:
     def _encode_pieces(self, group: list[str]) -> list[np.ndarray]:
         """Look up each distinct word of the pieces once, then lay out the ids by array operations."""
         # Pieces without long white space split inside Arrow, where their words take no Python objects.
-        long = [bool(MAYBE_LONG.search(piece)) for piece in group]
+        long = [AFTER in piece or bool(MAYBE_LONG.search(piece)) for piece in group]
         found: list[np.ndarray] = [self.special.get(piece, NO_IDS) for piece in group]
         plain = [i for i, is_long in enumerate(long) if not is_long and group[i] not in self.special]
         if plain:
             texts = pa.array([group[i] for i in plain], pa.string())
-            split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+            apart = pc.replace_substring_regex(texts, CLOSED_WORD, f"\\1 {AFTER}\\2\\3")
+            split = pc.split_pattern(pc.replace_substring(apart, "\n", " \n"), " ")
             ends = split.offsets.to_numpy()
             coded = split.flatten().dictionary_encode()
             at = coded.indices.to_numpy().copy()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            distinct = [" " + w[1:] if w[:1] == AFTER else w for w in distinct]
             # A piece's first word has no space before it, which a space in its name tells.
             firsts: dict[str, int] = {}
             for place in ends[:-1].tolist():
