@@ -12,6 +12,7 @@ from tests.conftest import assert_matches_sql, duck
 CASES = {
     "corating_pairs": (jobs.corating_pairs, sim.CORATING_PAIRS_SQL),
     "item_pair_similarity": (jobs.item_pair_similarity, sim.ITEM_PAIR_SIMILARITY_SQL),
+    "user_pair_similarity": (jobs.user_pair_similarity, sim.USER_PAIR_SIMILARITY_SQL),
     "similarity_thresholded": (jobs.similarity_thresholded, sim.SIMILARITY_THRESHOLDED_SQL),
     "similar_items": (jobs.similar_items, sim.SIMILAR_ITEMS_SQL),
     "similar_items_large": (jobs.similar_items_large, sim.SIMILAR_ITEMS_LARGE_SQL),
@@ -64,6 +65,14 @@ def test_hot_users_are_split_without_changing_results(spark, sf0001):
     assert sim.corating_pairs(ratings, hot_rows=40).count() == sim.corating_pairs(ratings).count()
 
 
+def test_user_pairs_over_common_items(spark):
+    rows = [(1, 1, 3, 0), (1, 2, 4, 0), (2, 1, 4, 0), (2, 2, 3, 0), (3, 9, 5, 0), (4, 9, 0, 0), (5, 9, None, 0), (3, 9, 5, 1)]
+    for hot_rows in (10_000, 1):
+        got = sorted(tuple(r) for r in sim.user_similarities(_ratings(spark, rows), hot_rows).collect())
+        assert got == [(1, 2, pytest.approx(0.96), 2), (3, 4, 0.0, 2)]
+    assert sim.user_similarities(_ratings(spark, [])).count() == 0
+
+
 def test_one_item_shortcut_agrees_with_full_table(spark, sf0001):
     from pyspark.sql import functions as F
 
