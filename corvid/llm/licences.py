@@ -3,7 +3,8 @@
 A logistic regression on the paragraph's words and word pairs, with mostly zero weights, tells the licence
 family. It is trained on well-known notices with words left out at random, and on texts that speak of
 licences or rights but name no family. A family needs a probability that such texts hardly ever reach,
-and has to share enough word pairs with one of its notices; else the paragraph's family is ``unknown``.
+and has to share enough word pairs with one of its notices, and the words that tell it from its neighbours;
+else the paragraph's family is ``unknown``.
 """
 
 from __future__ import annotations
@@ -37,21 +38,34 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
     ),
     "lgpl": (
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "SPDX-License-Identifier: AGPL-3.0-only",
     ),
     "bsd": (
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -64,12 +78,49 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0.",
     ),
     "reserved": ("All rights reserved.", "Copyright the authors. All rights reserved.", "All rights reserved. No part may be reproduced without permission."),
 }
+#: Words and word pairs, one of which each notice of a family has.
+NAMES = {
+    "apache": ("apache",),
+    "mit": ("mit", "granted free"),
+    "gpl": ("gpl", "general public"),
+    "lgpl": ("lgpl", "lesser general", "library general"),
+    "agpl": ("agpl", "affero general"),
+    "bsd": ("bsd", "binary forms"),
+    "mpl": ("mpl", "mozilla public"),
+    "epl": ("epl", "eclipse public"),
+    **{family: ("cc by", "creative commons") for family in NOTICES if family.startswith("cc-by")},
+    "public-domain": ("public domain", "cc0"),
+    "reserved": ("rights reserved",),
+}
+#: Words and word pairs that notices of the first families have, and those of the families after them don't.
+TELLING = (
+    (NAMES["lgpl"] + NAMES["agpl"], ("lgpl", "agpl"), ("gpl",)),
+    (("by sa", "nc sa", "sharealike", "share alike"), ("cc-by-sa", "cc-by-nc-sa"), ("cc-by", "cc-by-nc", "cc-by-nd", "cc-by-nc-nd")),
+    (("by nc", "noncommercial", "non commercial"), ("cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd"), ("cc-by", "cc-by-sa", "cc-by-nd")),
+    (
+        ("by nd", "nc nd", "noderivatives", "noderivs", "no derivatives", "no derivs"),
+        ("cc-by-nd", "cc-by-nc-nd"),
+        ("cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nc-sa"),
+    ),
+)
 #: Texts with the notices' general words that name no family.
 OTHERS = (
     "This software is licensed under the terms of an agreement between you and the vendor.",
@@ -141,6 +192,20 @@ def _families(scored: DataFrame, families: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _named(family: Column, grams: Column) -> Column:
+    """Whether the paragraph has the words that its family's notices have, and none that set a neighbour apart."""
+
+    def has(words: tuple[str, ...]) -> Column:
+        return F.arrays_overlap(grams, F.array(*map(F.lit, words)))
+
+    fits = F.lit(False)
+    for name, words in NAMES.items():
+        fits = F.when(family == name, has(words)).otherwise(fits)
+    for words, having, lacking in TELLING:
+        fits = fits & F.when(family.isin(*having), has(words)).when(family.isin(*lacking), ~has(words)).otherwise(True)
+    return fits
+
+
 def _paragraphs(text: Column) -> Column:
     """The text's lines, those that a sentence is wrapped over together, each paragraph with its first line's number."""
 
@@ -184,8 +249,8 @@ def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     Paragraphs are separated by line breaks, but lines that a sentence is wrapped over are one paragraph, unless
     they name licences one by one. ``paragraph`` is the number, from 0, of its first line that speaks of a licence.
     ``chance`` is the likeliest family's probability, ``share`` the largest part of one of its notices' words
-    and word pairs that the paragraph has; if either is too low, the family is ``unknown``. Null or empty
-    texts have no paragraphs. Repeated rows, and rows without an id, are all reported. Columns besides
+    and word pairs that the paragraph has; if either is too low, or the family's name is missing, the family is
+    ``unknown``. Null or empty texts have no paragraphs, and an empty table gives an empty one. Repeated rows, and rows without an id, are all reported. Columns besides
     ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
@@ -201,7 +266,7 @@ def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     shares = F.transform("notices", lambda n: F.size(F.array_intersect(n, grams)) / F.size(n))
     # The notices are a constant of this module, so they fit every executor.
     found = scored.join(F.broadcast(known), "family").withColumn("share", F.array_max(shares))
-    sure = (F.col("chance") >= model.least_probability) & (F.col("share") >= LEAST_SHARE)
+    sure = (F.col("chance") >= model.least_probability) & (F.col("share") >= LEAST_SHARE) & _named(F.col("family"), grams)
     family = F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family")
     judged = found.select("doc_id", "row", "first", "whole", F.struct("paragraph", family, "chance", "share").alias("x"))
     judged = judged.groupBy("row", "first").agg(

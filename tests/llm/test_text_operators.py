@@ -328,6 +328,36 @@ you may not use this file except in compliance with the License."""
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == wanted
 
 
+def test_neighbouring_licence_families(spark):
+    agpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    wanted = [
+        (agpl, "agpl"),
+        (agpl.replace("Affero ", ""), "gpl"),
+        ("SPDX-License-Identifier: AGPL-3.0-or-later", "agpl"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "gpl"),
+        ("SPDX-License-Identifier: EPL-2.0", "epl"),
+        ("SPDX-License-Identifier: ISC", "unknown"),
+        ("SPDX-License-Identifier: CDDL-1.0", "unknown"),
+        (cc.format(""), "cc-by"),
+        (cc.format("-NonCommercial"), "cc-by-nc"),
+        (cc.format("-ShareAlike"), "cc-by-sa"),
+        (cc.format("-NonCommercial-ShareAlike"), "cc-by-nc-sa"),
+        (cc.format("-NonCommercial-NoDerivatives"), "cc-by-nc-nd"),
+        ("Licensed under CC BY-ND 4.0.", "cc-by-nd"),
+        ("Licensed under CC BY 4.0.", "cc-by"),
+    ]
+    wanted += [(text, family) for family, texts in licences.NOTICES.items() for text in texts]
+    rows, model = [(i, text) for i, (text, _) in enumerate(wanted)], licences.fit(spark)
+    odd = spark.createDataFrame([*rows, (None, None), (None, "")], "doc_id long, text string").withColumn("family", F.lit("mit"))
+    found = {r.doc_id: r.family for r in licences.find_notices(odd, model).collect()}
+    assert found == {i: family for i, (_, family) in enumerate(wanted)}
+    assert licences.find_notices(odd.limit(0), model).count() == 0
+
+
 def test_pipeline_stages_take_odd_rows(spark, docs):
     folder = run_dir(spark, "pipeline-test")
     spark.createDataFrame([(1, "nothing like it")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
