@@ -5,7 +5,6 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
-import os
 import random
 import re
 from collections import Counter
@@ -41,13 +40,6 @@ def docs(spark, texts):
     return df.withColumn("key", F.lit("k")).withColumn("kept", F.lit(0)).withColumn("n_chars", F.lit(1).cast("long"))
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-
-
 def ids_of(tokenizer, text, end):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
