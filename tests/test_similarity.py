@@ -65,6 +65,29 @@ def test_hot_users_are_split_without_changing_results(spark, sf0001):
     assert sim.corating_pairs(ratings, hot_rows=40).count() == sim.corating_pairs(ratings).count()
 
 
+def _shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("Exchange ")[1].split(", [plan_id")[0] for line in plan.splitlines() if "Exchange " in line]
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 1])
+def test_pairs_are_summed_and_sorted_where_they_are_made(spark, hot_rows):
+    r = _ratings(spark, [(1, 1, 3, 0), (1, 2, 4, 0), (2, 1, 4, 0), (2, 2, 3, 0)])
+    moved = _shuffles(sim.item_similarities(r, hot_rows=hot_rows).orderBy("item1", "item2"))
+    assert len([x for x in moved if "item1" in x]) == 1
+    assert not [x for x in moved if "item2" in x]
+
+
+@pytest.mark.parametrize("hot_rows", [10_000, 1])
+def test_ids_and_ratings_of_any_size(spark, hot_rows):
+    ids = [-(2**63), -70_000, -1, 0, 65_535, 65_536, 2**40 + 5, 2**63 - 1]
+    scores = [-40_000, -129, -1, 1, 127, 128, 255, 70_000]
+    r = _ratings(spark, [(1, i, x, 0) for i, x in zip(ids, scores)] + [(None, 5, 1, 0), (None, 6, 1, 0)])
+    got = {(a, b): (score, n) for a, b, score, n in sim.item_similarities(r, hot_rows=hot_rows).collect()}
+    sign = {(a, b): (x * y) // abs(x * y) for a, x in zip(ids, scores) for b, y in zip(ids, scores) if a < b}
+    assert got == {pair: (pytest.approx(s), 1) for pair, s in sign.items()}
+
+
 def test_user_pairs_over_common_items(spark):
     rows = [(1, 1, 3, 0), (1, 2, 4, 0), (2, 1, 4, 0), (2, 2, 3, 0), (3, 9, 5, 0), (4, 9, 0, 0), (5, 9, None, 0), (3, 9, 5, 1)]
     for hot_rows in (10_000, 1):
