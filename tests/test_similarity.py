@@ -96,6 +96,12 @@ def test_user_pairs_over_common_items(spark):
     assert sim.user_similarities(_ratings(spark, [])).count() == 0
 
 
+def test_user_pairs_are_never_shuffled(spark):
+    r = _ratings(spark, [(u, i, 1 + (u + i) % 5, 0) for u in range(9) for i in range(3)])
+    moved = _shuffles(sim.user_similarities(r, 2))
+    assert moved and not [x for x in moved if "user_id1" in x or "user1" in x or "item1" in x]
+
+
 def test_one_item_shortcut_agrees_with_full_table(spark, sf0001):
     from pyspark.sql import functions as F
 
