@@ -1,18 +1,22 @@
 """Which heroes matter in the co-appearance graph, and which of them ought to meet.
 
 * :func:`influence` is PageRank over the directed listing edges. Its rounds stop at a proven error bound.
-* :func:`suggested_partners` counts the partners that two heroes share, over a two-hop join in which a hero
-  with many partners is split over many tasks.
+* :func:`suggested_partners` counts the partners that two heroes share, block by block, and never shuffles the pairs.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.graph import HERO_LINES_SQL, edges, valid_lines
-from corvid.operators.similarity import HOT_ROWS, corating_pairs
+from corvid.operators.similarity import HOT_ROWS
 from corvid.session import cut_lineage, expansion_partitions
 
 DAMPING = 0.85
@@ -20,6 +24,10 @@ DAMPING = 0.85
 MOST_LISTED = 100_000
 #: Rounds between two looks at the error, computed as one job.
 ROUNDS = 5
+#: Fewest heroes, on average, for whom one task counts common partners, unless there are very many links.
+BLOCK_HEROES = 1_000
+#: Links of the heroes offered in such a task, which holds them in memory.
+BLOCK_LINKS = 5_000_000
 
 
 def heroes(links: DataFrame) -> DataFrame:
@@ -87,36 +95,149 @@ def _listed(links: DataFrame, most_listed: int) -> DataFrame:
     return passing.unionAll(staying).repartition(n, "src", "slice")
 
 
-def suggested_partners(links: DataFrame, k: int = 10, hot_partners: int = HOT_ROWS) -> DataFrame:
+def suggested_partners(
+    links: DataFrame, k: int = 10, hot_partners: int = HOT_ROWS, block_links: int = BLOCK_LINKS
+) -> DataFrame:
     """``(hero_id, rank, partner_id, n_common)``: for each hero, the ``k`` others that share most partners with it.
 
     Two heroes are partners if either lists the other. Only heroes that aren't partners are suggested. Ties go to the
     smaller id; heroes with nobody to suggest have no rows.
 
-    Each hero's partners meet in pairs. A hero with more than ``hot_partners`` is cut into a grid of cells, so that no
-    task makes more than about ``hot_partners ** 2 / 2`` pairs. Existing partners enter the sums as
-    marked rows, which drops them without another join over the pairs.
+    Nearly every two heroes share a hub, so the pairs are far more than the links. Heroes are therefore dealt into
+    blocks twice, as those who ask and as those offered to them, and the partner lists of every two blocks meet in one
+    cell. It holds all common partners of its heroes, so it counts them one hero at a time and passes on only that
+    hero's ``k`` best. What is shuffled is one copy of the links for each block and ``k`` rows for each hero and
+    offered block. An offered block has about ``block_links`` links. A list of more than ``hot_partners`` travels in pieces.
     """
     listed = edges(links).filter("src != dst")
-    partners = cut_lineage(
-        listed.select(F.greatest("src", "dst").alias("b"), F.least("src", "dst").alias("a")).distinct()
+    ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    partners = listed.select(ends.alias("e")).select("e.src", "e.dst").distinct()
+    lists = cut_lineage(partners.groupBy(F.col("src").alias("hero")).agg(F.collect_list("dst").alias("partners")))
+    n_heroes, n_links = lists.select(F.count("*"), F.sum(F.size("partners"))).first()
+    n_offered = max(1, math.ceil((n_links or 0) / block_links))
+    widest = 2 * math.ceil(math.sqrt(expansion_partitions(links.sparkSession)))
+    n_asking = max(n_offered, min(widest, n_heroes // BLOCK_HEROES))
+
+    piece = F.explode(F.sequence(F.lit(1), F.size("partners"), F.lit(hot_partners)))
+    pieces = lists.withColumn("first", piece).withColumn("partners", F.slice("partners", F.col("first"), hot_partners))
+    code = F.xxhash64("hero")
+    asking = F.transform(
+        F.sequence(F.lit(0), F.lit(n_offered - 1)),
+        lambda i: F.struct((F.pmod(code, F.lit(n_asking)) * n_offered + i).alias("cell"), F.lit(False).alias("offered")),
     )
-    both = partners.select(F.col("a").alias("user_id"), F.col("b").alias("item_id")).unionAll(partners.select("b", "a"))
-    pairs = corating_pairs(both.withColumn("rating", F.lit(1)), hot_partners)
-    met = pairs.select(F.col("item1").alias("a"), F.col("item2").alias("b"), F.lit(1).cast("bigint").alias("n"))
-    known = partners.select("a", "b", F.lit(None).cast("bigint").alias("n"))
-    shared = met.unionAll(known).groupBy("a", "b").agg(F.sum("n").alias("n_common"), F.count(F.lit(1)).alias("rows"))
-    # A marked row is counted but adds nothing to the sum.
-    fresh = shared.filter("n_common = rows")
-    side = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
-    sides = fresh.select(side, "n_common").select(
-        F.col("p.a").alias("hero_id"), F.col("p.b").alias("partner_id"), "n_common"
+    offered = F.transform(
+        F.sequence(F.lit(0), F.lit(n_asking - 1)),
+        lambda i: F.struct((i * n_offered + F.pmod(code, F.lit(n_offered))).alias("cell"), F.lit(True).alias("offered")),
     )
+    dealt = pieces.select("hero", "partners", F.inline(F.concat(asking, offered)))
+    # Twice as many ranges as cells, so that no two cells fall into one.
+    met = dealt.repartitionByRange(2 * n_asking * n_offered, "cell").groupBy("cell")
+    best = met.applyInArrow(lambda cell: _most_in_common(cell, k), "hero_id long, partner_id long, n_common long")
     order = Window.partitionBy("hero_id").orderBy(F.col("n_common").desc(), F.col("partner_id").asc())
-    ranked = sides.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("hero_id", "rank", "partner_id", "n_common")
 
 
+def _flat(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hero and partner of each entry of the lists."""
+    partners = lists["partners"].combine_chunks()
+    sizes = pc.list_value_length(partners).to_numpy(zero_copy_only=False)
+    return np.repeat(lists["hero"].to_numpy(), sizes), partners.flatten().to_numpy(zero_copy_only=False)
+
+
+class _Members:
+    """For each of ``n_lists`` lists, the places on it; entries are given as list number and place."""
+
+    def __init__(self, code: np.ndarray, place: np.ndarray, n_lists: int):
+        self.places = place[np.argsort(code, kind="stable")]
+        self.sizes = np.bincount(code, minlength=n_lists)
+        self.ends = np.cumsum(self.sizes)
+
+    def on(self, codes: np.ndarray) -> np.ndarray:
+        """The places on some of the lists, once for each list."""
+        ends = self.ends[codes]
+        parts = [self.places[a:b] for a, b in zip((ends - self.sizes[codes]).tolist(), ends.tolist(), strict=True)]
+        return np.concatenate(parts) if parts else self.places[:0]
+
+
+def _most_in_common(cell: pa.Table, k: int) -> pa.Table:
+    """For each asking hero of a cell, the ``k`` offered ones with most common partners that aren't partners themselves.
+
+    The offered heroes with most partners are counted first. If ``k`` of them have ``enough`` partners in common with a
+    hero, then any better one is also on a list besides the ``enough - 1`` longest. So those needn't be gone
+    through; they are only looked up for the heroes found on the others.
+    """
+    hero, partner = _flat(cell.filter(pc.invert(cell["offered"])))
+    other, shared = _flat(cell.filter(cell["offered"]))
+    # Places in ``others`` follow the ids, so that the first of equals has the smallest.
+    others, place = np.unique(other, return_inverse=True)
+    shared, code = np.unique(shared, return_inverse=True)
+    members = _Members(code, place, len(shared))
+    popular = np.argsort(-np.bincount(place, minlength=len(others)), kind="stable")[: 20 * k]
+    rank = np.full(len(others), -1)
+    rank[popular] = np.arange(len(popular))
+    is_popular = rank[place] >= 0
+    popular_members = _Members(code[is_popular], rank[place[is_popular]], len(shared))
+    long = np.flatnonzero(members.sizes > max(k, len(others) // 16))
+    row = np.full(len(shared), -1)
+    row[long] = np.arange(len(long))
+    is_on = np.zeros((len(long), len(others)), bool)
+    for i, one in enumerate(long):
+        is_on[i, members.on(np.array([one]))] = True
+
+    by_hero = np.argsort(hero, kind="stable")
+    hero, partner = hero[by_hero], partner[by_hero]
+    heroes, first = np.unique(hero, return_index=True)
+    code, is_shared = _find(shared, partner)
+    known, is_known = _find(others, partner)
+    itself, is_here = _find(others, heroes)
+    barred = np.zeros(len(others), bool)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for i, (start, end) in enumerate(zip(first.tolist(), [*first[1:].tolist(), len(hero)], strict=True)):
+        codes = code[start:end][is_shared[start:end]]
+        not_these = np.append(known[start:end][is_known[start:end]], itself[i : i + 1][is_here[i : i + 1]])
+        barred[not_these] = True
+        enough = 1
+        if len(popular) >= k:
+            common = np.bincount(popular_members.on(codes), minlength=len(popular))
+            common[barred[popular]] = 0
+            enough = max(1, int(np.partition(common, -k)[-k]))
+        codes = codes[np.argsort(members.sizes[codes])]
+        n_skipped = min(enough - 1, int((row[codes] >= 0).sum()))
+        skipped = row[codes[len(codes) - n_skipped :]]
+        met = members.on(codes[: len(codes) - n_skipped])
+        if len(met) > len(others) // 8:
+            common = np.bincount(met, minlength=len(others))
+            places = np.flatnonzero(common)
+            counts = common[places]
+        else:
+            places, counts = np.unique(met, return_counts=True)
+        free = ~barred[places]
+        places, counts = places[free], counts[free]
+        barred[not_these] = False
+        for one in skipped.tolist():
+            counts += is_on[one, places]
+        good = counts >= enough
+        places, counts = places[good], counts[good]
+        if len(places) > k:
+            last = np.partition(counts, -k)[-k]
+            above = np.flatnonzero(counts > last)
+            best = np.concatenate([above, np.flatnonzero(counts == last)[: k - len(above)]])
+            places, counts = places[best], counts[best]
+        found.append((places, counts))
+    places, counts = (np.concatenate(column) for column in zip(*found, strict=True))
+    columns = [np.repeat(heroes, [len(p) for p, _ in found[1:]]), others[places], counts]
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["hero_id", "partner_id", "n_common"])
+
+
+def _find(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted id stands among the ascending ``ids``, and whether it is there."""
+    if not len(ids):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return at, ids[at] == wanted
+
+
 # Reference SQL (DuckDB). The scores are the limit of 120 rounds from 1, which is exact to about nine digits.
 HERO_INFLUENCE_SQL = f"""
 WITH RECURSIVE {HERO_LINES_SQL},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -109,6 +110,26 @@ def test_suggested_partners_of_a_small_graph(spark, hot_partners):
     assert {r[:3] for r in rows(influence.suggested_partners(links, k=1))} == {(1, 1, 2), (2, 1, 1), (3, 1, 5), (4, 1, 5), (5, 1, 3)}
 
 
+def test_suggestions_without_shuffling_the_pairs(spark):
+    # 1 and 2 are hubs, so that all others share them.
+    lines = [f"{hub} " + " ".join(str(h) for h in range(3, 60) if h % 9 != hub) for hub in (1, 2)] + ["7 8 9 10", "30 8 9 1", "55 9 8"]
+    links = _links(spark, lines)
+    near = defaultdict(set)
+    for first, *others in (map(int, line.split()) for line in lines):
+        for other in others:
+            near[first].add(other)
+            near[other].add(first)
+    expected = set()
+    for h in near:
+        common = sorted((-len(near[h] & near[c]), c) for c in near if c != h and c not in near[h] and near[h] & near[c])
+        expected |= {(h, i + 1, c, -n) for i, (n, c) in enumerate(common[:2])}
+    for block_links in (20, 10**6):
+        found = influence.suggested_partners(links, k=2, hot_partners=7, block_links=block_links)
+        assert set(rows(found)) == expected
+        moved = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in x]
+        assert moved and all("(cell#" in x or "(hero_id#" in x and x.count("#") == 1 for x in moved)
+
+
 # --- spending, weather, book -------------------------------------------------------
 
 
