@@ -78,6 +78,60 @@ def test_pairs_are_summed_and_sorted_where_they_are_made(spark, hot_rows):
     assert not [x for x in moved if "item2" in x]
 
 
+def _shuffled_bytes(df):
+    """Bytes that the shuffles of a query that has run wrote."""
+
+    def total(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
+
+
+def test_co_ratings_travel_packed(spark):
+    rng = np.random.default_rng(1)
+    rows = [(u, int(i), int(rng.integers(1, 6)), 0) for u in range(20) for i in rng.choice(2_000_000, 300, replace=False)]
+    sims = sim.item_similarities(_ratings(spark, rows).repartition(4))
+    n_pairs = 20 * 300 * 299 // 2
+    assert sum(r.num_pairs for r in sims.collect()) == n_pairs
+    assert 0 < _shuffled_bytes(sims) < n_pairs  # less than a byte for each pair
+
+
+def test_popular_items_are_summed_in_parts_without_changing_results(spark, sf0001):
+    from corvid.sources.tables import read_table
+
+    ratings = read_table(spark, sf0001, "ratings")
+    split = sim.item_similarities(ratings, hot_item_rows=30)
+    assert len([x for x in _shuffles(split.orderBy("item1", "item2")) if "rangepartitioning" in x]) == 1
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, sim.item_similarities(ratings).collect()))
+
+
+def test_long_lists_are_summed_in_pieces(monkeypatch):
+    import pyarrow as pa
+
+    from corvid.functions import packed
+
+    def entries(items):
+        return [{"item_id": i, "n": 1 + i % 2, "s": i - 3, "q": (i - 3) ** 2} for i in items]
+
+    entry = pa.struct([(name, pa.int64()) for name in ("item_id", "n", "s", "q")])
+    a = pa.array([entries(range(first, 9)) for first in range(5)], pa.list_(entry))
+    lists = packed.packed.func(a, a).to_pylist()
+    # Item 4 with the larger items of each list.
+    later = [x["own"][4 - i] + x["rest"][x["start"][4 - i] :] for i, x in enumerate(lists)]
+    whole, parts = [], []
+    for size, found in [(1 << 20, whole), (1, parts)]:
+        monkeypatch.setattr(packed, "CHUNK_BYTES", size)
+        found += [x.tolist() for x in packed.pair_sums.func(pa.array([4] * 5), pa.array(later))]
+    assert whole == parts
+    assert whole[:3] == [[5, 6, 7, 8], [10, 5, 10, 5], [10, 15, 20, 25]]
+
+
 @pytest.mark.parametrize("hot_rows", [10_000, 1])
 def test_ids_and_ratings_of_any_size(spark, hot_rows):
     ids = [-(2**63), -70_000, -1, 0, 65_535, 65_536, 2**40 + 5, 2**63 - 1]
