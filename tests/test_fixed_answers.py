@@ -104,6 +104,7 @@ def test_stored_pairs_answer_without_ratings(spark, sf0001):
     pairs = similarity_jobs.store_item_pairs(spark, sf0001, f"{run_dir(spark, 'pairs')}/item_pairs")
     again = similarity_jobs.similar_items(spark, sf0001, pairs=pairs)
     assert not any("ratings.parquet" in f for f in again.inputFiles())
+    assert any(f.endswith(".zstd.parquet") for f in again.inputFiles())
     assert rows(again) == rows(similarity_jobs.similar_items(spark, sf0001))
 
 
