stream_hashtag_windows: count windows from the changes between them

Symptom: counting the sliding windows shuffled 188 MB for 32 MB of posts and took 1737 task seconds a GB.
Evidence: each one-second pane was copied into its 300 windows before counting; 390,615 panes became 15.5 million rows, and their partial counts were 126 of the 188 MB.
Fix: shuffle the panes by time slot and tag instead, add up where a tag's count rises and falls, and make each window once with its final count.
Effect: at 1 GB of input CPU 1621 -> 382 s, shuffle 9.06 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 11956 -> 896 s, shuffle 59.66 -> 2.39 GB, spill 43.60 -> 0.00 GB, read 2.32 -> 2.00 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1678 -> 604 MB; with hot keys, at 1 GB of input CPU 1652 -> 381 s, shuffle 9.06 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -235,12 +235,26 @@ class PaneWindows:
         replace_slots(shaped.withColumn("slot", slot), self.windows)
 
     def _count(self, panes: DataFrame) -> DataFrame:
-        """Counts of every window that holds one of the panes and starts in the slot beside it."""
-        spread = panes.repartition(expansion_partitions(self.spark), "sec", "tag")
+        """Counts of every window that holds one of the panes and starts in the slot beside it.
+
+        A tag's count goes up at the first window that holds a pane and down after the last one. All panes of a tag
+        and slot meet in one task, which adds these changes up in order and makes each window once, with its final count.
+        """
+        spread = panes.repartition(expansion_partitions(self.spark), "slot", "tag")
         starts = sliding_window_starts(F.timestamp_seconds("sec"), self.window_s, self.slide_s)
-        rows = spread.select(F.explode(starts).alias("s"), "tag", "c", "slot")
-        rows = rows.filter(F.col("slot") == slot_of(F.col("s"), self.slot_s))
-        counts = rows.groupBy("s", "tag").agg(F.sum("c").alias("n"))
+        up = F.struct(F.get(starts, F.lit(0)).alias("s"), F.col("c").alias("change"))
+        down = F.struct((F.element_at(starts, -1) + self.slide_s).alias("s"), (-F.col("c")).alias("change"))
+        changes = spread.select("slot", "tag", F.inline(F.array(up, down)))
+        in_order = Window.partitionBy("slot", "tag").orderBy("s")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        runs = changes.select(
+            "slot", "tag", "s", F.lead("s").over(in_order).alias("until"), F.sum("change").over(so_far).alias("n")
+        )
+        # Of several changes at one start, only the last has them all in its sum.
+        runs = runs.filter((F.col("until") > F.col("s")) & (F.col("n") > 0))
+        same = F.sequence("s", F.col("until") - self.slide_s, F.lit(self.slide_s).cast("bigint"))
+        counts = runs.select(F.explode(same).alias("s"), "tag", "n", "slot")
+        counts = counts.filter(F.col("slot") == slot_of(F.col("s"), self.slot_s))
         return with_window_end(counts.select(F.timestamp_seconds("s").alias("window_start"), "tag", "n"), self.window_s)
 
     def result(self) -> DataFrame:

@@ -50,6 +50,28 @@ def test_one_tag_gives_one_count_in_each_of_300_windows(spark):
     assert str(starts[0]) == "2026-02-28 23:55:11" and str(starts[-1]) == "2026-03-01 00:00:10"
 
 
+@pytest.mark.parametrize("slide_s", [1, 60, 300])
+def test_windows_of_several_batches_equal_those_counted_at_once(spark, slide_s):
+    # Made-up arrivals around two full hours, with repeats of one second, pauses and rows without a time.
+    seconds = [3590, 3590, 3600, 3601, 3899, 3900, 5000, 7199, 7199, 7200, None]
+    rows = [(i, s, tag) for i, s in enumerate(seconds * 2) for tag in ("#a", "#b")[: 1 + i % 2]]
+    tags = spark.createDataFrame(rows, "post_id bigint, s bigint, tag string")
+    tags = tags.select("post_id", F.timestamp_seconds("s").alias("received_at"), "tag")
+    state = hs.PaneWindows(spark, tempfile.mkdtemp(prefix="batches-out-"), 300, slide_s, None)
+    for batch_id in (0, 1, 2, 2):  # the last one is replayed
+        state.write_batch(tags.filter(F.col("post_id") % 3 == batch_id).select("received_at", "tag"), batch_id)
+    expected = hs.with_window_end(hs.window_counts(tags, 300, slide_s), 300)
+    assert sorted(map(tuple, state.result().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_windows_are_counted_where_they_are_made(spark):
+    state = hs.PaneWindows(spark, "unused", 300, 1, None)
+    panes = spark.createDataFrame([(10, "#a", 2, 0)], "sec bigint, tag string, c bigint, slot bigint")
+    counts = state._count(panes)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1  # of panes, not of windows
+    assert {r.n for r in counts.collect()} == {2}
+
+
 def test_approx_distinct_per_hour_within_bound(spark, sf001):
     got = {r.hour_start: r.approx_tags for r in streams.approx_distinct_tags_per_hour(spark, sf001).collect()}
     exact = duck(
